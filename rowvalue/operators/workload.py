@@ -9,7 +9,9 @@ log into one equi-join:
    sorted set of constrained columns, its *key* the values in that order.
 2. Each row is exploded once per signature present in the workload (at most
    2^columns of them, a bound fixed by the schema) and projected onto the key.
-3. Rows and query texts meet in one join on ``(signature, key)``.
+3. Rows and query texts meet in one join on a 96-bit fingerprint of the
+   clause set (see :func:`text_fingerprints`); a false match needs two
+   independent hash collisions at once.
 
 Counting distinct query ids per row is done without materialising the
 (row, query id) pairs for the common case.  A query id with k distinct texts
@@ -89,14 +91,16 @@ def query_texts(valid: DataFrame) -> DataFrame:
     )
 
 
-def text_weights(valid: DataFrame, max_alternatives: int = MAX_ALTERNATIVES) -> tuple[DataFrame, DataFrame]:
-    """Signed weights per canonical text, and the query ids left for exact counting.
+def query_terms(valid: DataFrame, max_alternatives: int = MAX_ALTERNATIVES) -> tuple[DataFrame, DataFrame]:
+    """Inclusion-exclusion terms per query id, and the ids left for exact counting.
 
-    Returns ``(weights, fallback)``: ``weights`` has ``signature, key, weight``
-    with non-zero weights only; ``fallback`` has ``signature, key, q_id`` for the
-    ids with more than ``max_alternatives`` texts.  The popularity of a row is the
-    sum of the weights of the texts it matches plus the number of distinct
-    fallback ids among its matches.
+    Returns ``(terms, fallback)``.  ``terms`` has ``q_id, clauses, sign``: for an id
+    with a clause-free line, the single empty text with sign +1 (it matches every
+    row); otherwise one term per non-empty subset of its distinct texts, with the
+    merged clauses and sign (-1)^(|subset|+1), self-contradictory merges left out.
+    A row matches the id exactly when the signed sum over the terms it matches
+    is 1.  ``fallback`` has ``q_id, signature, clauses`` for ids with more than
+    ``max_alternatives`` texts, whose 2^k terms would be too many.
     """
     qt = query_texts(valid)
     per_q = qt.groupBy("q_id").agg(
@@ -107,33 +111,46 @@ def text_weights(valid: DataFrame, max_alternatives: int = MAX_ALTERNATIVES) ->
     # An id with a clause-free line matches every row; one text per id carries it.
     everything = qt.where((F.col("has_empty") == 1) & (F.size("clauses") == 0))
     single = qt.where((F.col("has_empty") == 0) & (F.col("k") == 1))
-    simple = everything.unionByName(single).select("clauses", F.lit(1).alias("sign"))
+    simple = everything.unionByName(single).select("q_id", "clauses", F.lit(1).alias("sign"))
 
     # Ids with 2..max alternatives: expand the non-empty subsets of their texts.
+    # The collected group is bounded by max_alternatives texts.
     few = (
         qt.where((F.col("has_empty") == 0) & (F.col("k") > 1) & (F.col("k") <= max_alternatives))
         .groupBy("q_id")
         .agg(F.array_sort(F.collect_list("clauses")).alias("texts"), F.first("k").alias("k"))
     )
     subsets = few.select(
-        "texts", F.explode(F.expr("sequence(1, shiftleft(1, k) - 1)")).alias("mask")
+        "q_id", "texts", F.explode(F.expr("sequence(1, shiftleft(1, k) - 1)")).alias("mask")
     ).select(
+        "q_id",
         F.array_sort(
-            F.array_distinct(
-                F.flatten(F.expr("filter(texts, (t, i) -> shiftright(mask, i) % 2 = 1)"))
-            )
+            F.array_distinct(F.flatten(F.expr("filter(texts, (t, i) -> shiftright(mask, i) % 2 = 1)")))
         ).alias("clauses"),
         F.when(F.bit_count("mask") % 2 == 1, F.lit(1)).otherwise(F.lit(-1)).alias("sign"),
     )
     terms = simple.unionByName(subsets).where(~C.is_contradictory(F.col("clauses")))
+    fallback = qt.where((F.col("has_empty") == 0) & (F.col("k") > max_alternatives)).select(
+        "q_id", "signature", "clauses"
+    )
+    return terms, fallback
+
+
+def text_weights(valid: DataFrame, max_alternatives: int = MAX_ALTERNATIVES) -> tuple[DataFrame, DataFrame]:
+    """Signed weights per canonical text, and the query ids left for exact counting.
+
+    Returns ``(weights, fallback)``: ``weights`` has ``signature, clauses, weight``
+    with non-zero weights only; ``fallback`` has ``signature, clauses, q_id`` for the
+    ids with more than ``max_alternatives`` texts.  The popularity of a row is the
+    sum of the weights of the texts it matches plus the number of distinct
+    fallback ids among its matches.
+    """
+    terms, fallback = query_terms(valid, max_alternatives)
     weights = (
         terms.groupBy("clauses")
         .agg(F.sum("sign").cast("long").alias("weight"))
         .where(F.col("weight") != 0)
-        .select(C.signature(F.col("clauses")).alias("signature"), _key_of(F.col("clauses")).alias("key"), "weight")
-    )
-    fallback = qt.where((F.col("has_empty") == 0) & (F.col("k") > max_alternatives)).select(
-        "signature", "key", "q_id"
+        .select(C.signature(F.col("clauses")).alias("signature"), "clauses", "weight")
     )
     return weights, fallback
 
@@ -143,27 +160,70 @@ def distinct_rows(relation: DataFrame, id_col: str = ID) -> DataFrame:
     return relation.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
 
 
-def _signatures(texts: DataFrame) -> list[str]:
-    """Distinct signatures of a text table; bounded by the power set of the queryable columns."""
-    return sorted(r["signature"] for r in texts.select("signature").distinct().collect())
+def _signatures(texts: DataFrame) -> tuple[list[str], bool]:
+    """Distinct signatures of a text table (bounded by the power set of the queryable
+    columns) and whether any line carries a query id for exact counting."""
+    row = texts.agg(
+        F.collect_set("signature").alias("sigs"), F.max(F.col("q_id").isNotNull()).alias("ids")
+    ).first()
+    return sorted(row["sigs"] or []), bool(row["ids"])
+
+
+def _xor_all(cols: Sequence[Column], zero: Column) -> Column:
+    out = zero
+    for c in cols:
+        out = out.bitwiseXOR(c)
+    return out
+
+
+def text_fingerprints(texts: DataFrame) -> DataFrame:
+    """Replace ``signature, key`` of a text table by its 96-bit join fingerprint ``h1, h2``.
+
+    The fingerprint of a clause set is the XOR over its clauses of
+    ``xxhash64(name, value)`` (h1) and ``murmur3(name, value)`` (h2).  A row's
+    fingerprint for a signature XORs the same per-column hashes of its values,
+    so one hash per column and row serves every signature.  Names within a
+    clause set are distinct, so no term cancels; a false match needs two
+    independent hash collisions at once.
+    """
+    h1 = F.aggregate(
+        F.transform("clauses", lambda c: F.xxhash64(c["name"], c["value"])), F.lit(0).cast("long"),
+        lambda acc, x: acc.bitwiseXOR(x),
+    )
+    h2 = F.aggregate(
+        F.transform("clauses", lambda c: F.hash(c["name"], c["value"])), F.lit(0),
+        lambda acc, x: acc.bitwiseXOR(x),
+    )
+    rest = [c for c in texts.columns if c not in ("clauses",)]
+    return texts.select(*rest, h1.alias("h1"), h2.alias("h2"))
 
 
-def explode_by_signature(
+def row_fingerprints(
     rows: DataFrame, signatures: Sequence[str], id_col: str = ID, columns: Sequence[str] = QUERYABLE
 ) -> DataFrame:
-    """``(id, signature, key)`` for every row and signature; rows with a null in the key are left out."""
+    """``(id, h1, h2)`` for every row and signature; a row with a null in the signature's columns
+    gets no entry for it (null equals nothing).  Code-generated expressions and one explode."""
     by_lower = {c.lower(): c for c in columns}
+    used = sorted({n for sig in signatures for n in sig.split(",") if n})
+    hashed = rows.select(
+        F.col(id_col),
+        *[F.xxhash64(F.lit(n), F.col(by_lower[n]).cast("double") + F.lit(0.0)).alias(f"_a_{n}") for n in used],
+        *[F.hash(F.lit(n), F.col(by_lower[n]).cast("double") + F.lit(0.0)).alias(f"_b_{n}") for n in used],
+        *[F.col(by_lower[n]).isNotNull().alias(f"_p_{n}") for n in used],
+    )
     entries = []
     for sig in signatures:
         names = [n for n in sig.split(",") if n]
-        key = F.array(*[(F.col(by_lower[n]).cast("double") + F.lit(0.0)) for n in names])
-        if not names:
-            key = F.array().cast("array<double>")
-        entries.append(F.struct(F.lit(sig).alias("signature"), key.alias("key")))
-    exploded = rows.select(F.col(id_col), F.explode(F.array(*entries)).alias("_e")).select(
-        id_col, "_e.signature", "_e.key"
-    )
-    return exploded.where(~F.exists("key", lambda v: v.isNull()))
+        present = F.lit(True)
+        for n in names:
+            present = present & F.col(f"_p_{n}")
+        fp = F.struct(
+            _xor_all([F.col(f"_a_{n}") for n in names], F.lit(0).cast("long")).alias("h1"),
+            _xor_all([F.col(f"_b_{n}") for n in names], F.lit(0)).alias("h2"),
+        )
+        entries.append(F.when(present, fp))
+    exploded = hashed.select(F.col(id_col), F.explode(F.array(*entries)).alias("_e"))
+    return exploded.where(F.col("_e").isNotNull()).select(id_col, "_e.h1", "_e.h2")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
@@ -188,18 +248,18 @@ def popularity_scores(
 ) -> DataFrame:
     """``(id, pop)`` for every row of ``rows`` (one per id), 0 for rows no query returns."""
     weights, fallback = text_weights(valid, max_alternatives)
-    payload = (
-        weights.select("signature", "key", "weight", F.lit(None).cast("long").alias("q_id"))
-        .unionByName(fallback.select("signature", "key", F.lit(0).cast("long").alias("weight"), "q_id"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    sigs = _signatures(payload)
-    payload = broadcast_if_small(payload, _max_broadcast_rows(rows.sparkSession))
-    exploded = explode_by_signature(rows, sigs, id_col, columns)
-    matched = exploded.join(payload, ["signature", "key"])
-    per_row = matched.groupBy(id_col).agg(
-        (F.coalesce(F.sum("weight"), F.lit(0)) + F.count_distinct("q_id")).cast("long").alias("pop")
-    )
+    payload = text_fingerprints(
+        weights.select("signature", "clauses", "weight", F.lit(None).cast("long").alias("q_id")).unionByName(
+            fallback.select("signature", "clauses", F.lit(0).cast("long").alias("weight"), "q_id")
+        )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    sigs, exact_ids = _signatures(payload)
+    payload = broadcast_if_small(payload.drop("signature"), _max_broadcast_rows(rows.sparkSession))
+    matched = row_fingerprints(rows, sigs, id_col, columns).join(payload, ["h1", "h2"])
+    total = F.coalesce(F.sum("weight"), F.lit(0))
+    if exact_ids:
+        total = total + F.count_distinct("q_id")
+    per_row = matched.groupBy(id_col).agg(total.cast("long").alias("pop"))
     return rows.select(id_col).join(per_row, id_col, "left").select(
         id_col, F.coalesce(F.col("pop"), F.lit(0)).cast("long").alias("pop")
     )
@@ -221,13 +281,13 @@ def scored(relation: DataFrame, log: DataFrame, id_col: str = ID, columns: Seque
 def hits(relation: DataFrame, log: DataFrame, id_col: str = ID, columns: Sequence[str] = QUERYABLE) -> DataFrame:
     """Distinct ``(id, q_id)`` pairs where some valid line of ``q_id`` returns the row."""
     rows = distinct_rows(relation, id_col)
-    texts = query_texts(valid_lines(log, columns)).select("signature", "key", "q_id").persist(
+    texts = text_fingerprints(query_texts(valid_lines(log, columns)).select("signature", "clauses", "q_id")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    sigs = _signatures(texts)
-    texts = broadcast_if_small(texts, _max_broadcast_rows(relation.sparkSession))
-    exploded = explode_by_signature(rows, sigs, id_col, columns)
-    return exploded.join(texts, ["signature", "key"]).select(id_col, "q_id").distinct()
+    sigs, _ = _signatures(texts)
+    texts = broadcast_if_small(texts.drop("signature"), _max_broadcast_rows(relation.sparkSession))
+    matched = row_fingerprints(rows, sigs, id_col, columns).join(texts, ["h1", "h2"])
+    return matched.select(id_col, "q_id").distinct()
 
 
 def answer(relation: DataFrame, conds: str, id_col: str = ID, columns: Sequence[str] = QUERYABLE) -> DataFrame:
@@ -246,3 +306,41 @@ def answer(relation: DataFrame, conds: str, id_col: str = ID, columns: Sequence[
     for clause in parsed["clauses"]:
         cond = cond & (F.col(by_lower[clause["name"]]).cast("double") == F.lit(clause["value"]))
     return distinct_rows(relation, id_col).where(cond)
+
+
+def text_match_counts(rows: DataFrame, texts: DataFrame, id_col: str = ID, columns: Sequence[str] = QUERYABLE) -> DataFrame:
+    """Add ``matched``, the number of rows each text (``signature, clauses``) returns.
+
+    Rows are grouped by their fingerprint per signature, so the count is one
+    aggregate over the exploded rows and never lists the matching rows.
+    """
+    fp = text_fingerprints(texts).persist(StorageLevel.MEMORY_AND_DISK)
+    sigs = sorted(r["signature"] for r in fp.select("signature").distinct().collect())
+    counts = row_fingerprints(rows, sigs, id_col, columns).groupBy("h1", "h2").agg(F.count("*").alias("matched"))
+    return fp.join(counts, ["h1", "h2"], "left").withColumn(
+        "matched", F.coalesce(F.col("matched"), F.lit(0)).cast("long")
+    ).drop("h1", "h2")
+
+
+def query_match_counts(
+    rows: DataFrame, valid: DataFrame, id_col: str = ID, columns: Sequence[str] = QUERYABLE
+) -> DataFrame:
+    """``(q_id, matched)``: distinct rows returned by any valid line of each query id.
+
+    The union over an id's alternatives is counted by inclusion-exclusion over
+    text match counts; ids with many alternatives count their distinct hits.
+    """
+    terms, fallback = query_terms(valid)
+    terms = terms.withColumn("signature", C.signature(F.col("clauses")))
+    counted = text_match_counts(rows, terms, id_col, columns)
+    by_terms = counted.groupBy("q_id").agg(F.sum(F.col("sign") * F.col("matched")).cast("long").alias("matched"))
+    fb = text_fingerprints(fallback.select("q_id", "signature", "clauses")).persist(StorageLevel.MEMORY_AND_DISK)
+    sigs, _ = _signatures(fb.withColumn("q_id", F.col("q_id")))
+    if sigs:
+        hits_fb = row_fingerprints(rows, sigs, id_col, columns).join(fb.drop("signature"), ["h1", "h2"])
+        by_hits = hits_fb.select(id_col, "q_id").distinct().groupBy("q_id").agg(F.count("*").alias("matched"))
+        fb_ids = fb.select("q_id").distinct().join(by_hits, "q_id", "left").select(
+            "q_id", F.coalesce(F.col("matched"), F.lit(0)).cast("long").alias("matched")
+        )
+        by_terms = by_terms.unionByName(fb_ids)
+    return by_terms

@@ -1,3 +1,4 @@
+-- with: relation_rows
 -- Shared definitions for the workload queries, written for DuckDB over views named
 -- tuples and query_log.  A line is identified by (q_id, conds); identical lines
 -- share their validity and their matches.
@@ -7,12 +8,8 @@
 --   vline    valid lines, with the number of distinct clauses n
 --   vclause  distinct (line, name, value) clauses of valid lines
 --   cells    the relation unpivoted to (row_id, name, value), nulls left out
-WITH rel AS (
-  SELECT row_id, any_value(col_1) AS col_1, any_value(col_2) AS col_2, any_value(col_3) AS col_3,
-         any_value(col_4) AS col_4, any_value(col_5) AS col_5, any_value(col_6) AS col_6
-  FROM tuples WHERE row_id IS NOT NULL GROUP BY row_id
-),
-line AS (
+-- (continues the relation definitions: rel, vc, dis)
+, line AS (
   SELECT DISTINCT q_id, coalesce(conds, '') AS cnd FROM query_log
 ),
 rawtok AS (

@@ -69,13 +69,15 @@ def client_of(source) -> F.Column:
 def source_workload_summary(log: DataFrame) -> DataFrame:
     """Per client: ``lines, queries, invalid, mean_clauses`` over all its lines, repeats included."""
     parsed = W.parse_lines(log).withColumn("client", client_of(F.col("source")))
-    agg = parsed.groupBy("client").agg(
+    # The distinct count is planned as a two-level aggregation keyed by (client, q_id)
+    # first, so a client sending a third of all lines is still spread over tasks;
+    # keeping it in one aggregation keeps the null client as its own group.
+    return parsed.groupBy("client").agg(
         F.count("*").alias("lines"),
+        F.count_distinct("q_id").alias("queries"),
         F.count_if(~F.col("valid")).alias("invalid"),
         F.avg(F.when(F.col("valid"), F.size("clauses"))).alias("mean_clauses"),
     )
-    queries = _distinct_count(parsed, ["client"], "q_id", "queries")
-    return agg.join(queries, ["client"]).select("client", "lines", "queries", "invalid", "mean_clauses")
 
 
 def utc_day(ts) -> F.Column:

@@ -25,5 +25,5 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names with a complete reference statement (shared preludes excluded)."""
-    preludes = {"workload_clauses"}
+    preludes = {"workload_clauses", "relation_rows", "selection_files"}
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in preludes)

@@ -52,13 +52,32 @@ cells AS (
 cells2 AS (
   SELECT row_id, CASE WHEN name = 'row_id_v' THEN 'row_id' ELSE name END AS name, v + 0.0 AS v FROM cells
 ),
--- (row_id, q_id) for every valid line that holds on the row
-hit AS (
-  SELECT m.row_id, m.q_id FROM (
+-- (row_id, q_id, cnd) for every valid line that holds on the row
+chit AS (
+  SELECT m.row_id, m.q_id, m.cnd FROM (
     SELECT c.row_id, v.q_id, v.cnd, count(*) AS k
     FROM vclause v JOIN cells2 c ON v.name = c.name AND v.v = c.v
     GROUP BY c.row_id, v.q_id, v.cnd
   ) m JOIN vline l ON m.q_id = l.q_id AND m.cnd = l.cnd AND m.k = l.n
-  UNION
-  SELECT r.row_id, l.q_id FROM rel r JOIN vline l ON l.n = 0
+  UNION ALL
+  SELECT r.row_id, l.q_id, l.cnd FROM rel r JOIN vline l ON l.n = 0
+),
+hit AS (SELECT DISTINCT row_id, q_id FROM chit),
+-- canonical text and signature of each distinct valid line
+vtext AS (
+  SELECT l.q_id, l.cnd, l.n,
+         coalesce(string_agg(c.name || '=' || CASE WHEN c.v = floor(c.v) THEN CAST(CAST(c.v AS BIGINT) AS VARCHAR)
+                                                   ELSE CAST(c.v AS VARCHAR) END, ';' ORDER BY c.name, c.v), '') AS canonical,
+         coalesce(array_to_string(list_sort(list_distinct(list(c.name))), ','), '') AS signature
+  FROM vline l LEFT JOIN vclause c ON l.q_id = c.q_id AND l.cnd = c.cnd
+  GROUP BY l.q_id, l.cnd, l.n
+),
+-- every log line, repeats included, with its validity
+rline AS (
+  SELECT q.*, coalesce(q.conds, '') AS cnd,
+         NOT EXISTS (SELECT 1 FROM badtok b WHERE b.q_id = q.q_id AND b.cnd = coalesce(q.conds, '')) AS valid
+  FROM query_log q
+),
+popall AS (
+  SELECT r.row_id, count(DISTINCT h.q_id) AS pop FROM rel r LEFT JOIN hit h ON r.row_id = h.row_id GROUP BY r.row_id
 )

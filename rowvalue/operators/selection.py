@@ -32,3 +32,86 @@ def top_by_pop(scored: DataFrame, t: int, id_col: str = ID, score: str = "pop")
 def top_by_score(scored: DataFrame, t: int, score: str, id_col: str = ID) -> DataFrame:
     """The ``t`` rows with the highest rounded double score, nulls last, ties by ascending id."""
     return scored.orderBy(rank_key(score), F.col(id_col).asc()).limit(t)
+
+
+def centroid_scores(scored: DataFrame, cols, id_col: str = ID) -> DataFrame:
+    """``score = pop × distance to the mean vector of the complete rows``; null for incomplete rows.
+
+    The mean vector is d numbers from one aggregate, inlined as literals.
+    """
+    cols = list(cols)
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    mean = scored.where(complete).agg(*[F.avg(c).alias(c) for c in cols]).first()
+    if mean is None or mean[cols[0]] is None:
+        return scored.withColumn("score", F.lit(None).cast("double"))
+    d2 = sum(((F.col(c) - F.lit(float(mean[c]))) ** 2 for c in cols), F.lit(0.0))
+    return scored.withColumn("score", F.when(complete, F.col("pop") * F.sqrt(d2)))
+
+
+def greedy_selection(scored: DataFrame, t: int, cols, id_col: str = ID, pool: int = 2048) -> list[tuple]:
+    """Greedy selection: each round adds the row maximising ``pop × distance to the centre of the picks``.
+
+    Exact, with few passes over the data.  A pass at centre c0 keeps on the
+    driver the ``pool`` unpicked rows with the largest ``pop × (|t - c0| + s)``
+    for a slack s.  While the centre c of later rounds stays within s of c0, a
+    row outside the pool has gain at most B (the best key left outside), by
+    the triangle inequality; beyond s the bound grows by P (the largest pop)
+    per unit of distance.  Rounds are decided inside the pool while its best
+    gain clears the bound; then a new pass starts with twice the slack used.
+    Returns ``[(id, pick, pop, gain)]`` for at most ``t`` rounds, ties by id.
+    """
+    import numpy as np
+
+    cols = list(cols)
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    cand = scored.where(complete).select(id_col, "pop", *cols).persist()
+    first = cand.orderBy(F.col("pop").desc(), F.col(id_col).asc()).limit(1).collect()
+    if not first or t <= 0:
+        return []
+    max_pop = float(cand.agg(F.max("pop")).first()[0] or 0)
+    picks = [(first[0][id_col], 1, int(first[0]["pop"]), None)]
+    picked = {first[0][id_col]}
+    total = np.array([float(first[0][c]) for c in cols])
+    spark = scored.sparkSession
+    slack = 0.0
+    while len(picks) < t:
+        centre0 = total / len(picks)
+        ids = spark.createDataFrame([(i,) for i in picked], f"{id_col} long")
+        rest = cand.join(F.broadcast(ids), id_col, "left_anti")
+        d0 = F.sqrt(sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre0)), F.lit(0.0)))
+        key = F.col("pop") * (d0 + F.lit(slack))
+        best = rest.withColumn("_k", key).orderBy(F.col("_k").desc()).limit(pool + 1).collect()
+        if not best:
+            break
+        inside = best[:pool]
+        outside = best[pool]["_k"] if len(best) > pool else None
+        vecs = np.array([[float(r[c]) for c in cols] for r in inside])
+        pops = np.array([float(r["pop"]) for r in inside])
+        rid = np.array([r[id_col] for r in inside])
+        alive = np.ones(len(inside), dtype=bool)
+        shift = 0.0
+        while len(picks) < t and alive.any():
+            centre = total / len(picks)
+            gain = pops * np.sqrt(((vecs - centre) ** 2).sum(axis=1))
+            rounded = np.where(alive, np.round(gain, 6), -np.inf)
+            top = rounded.max()
+            ties = np.flatnonzero(rounded == top)
+            winner = int(ties[np.argmin(rid[ties])])
+            if outside is not None:
+                shift = float(np.sqrt(((centre - centre0) ** 2).sum()))
+                bound = outside + max_pop * max(0.0, shift - slack)
+                if not top > bound + 1e-6:
+                    break
+            picks.append((int(rid[winner]), len(picks) + 1, int(pops[winner]), float(gain[winner])))
+            picked.add(int(rid[winner]))
+            alive[winner] = False
+            total = total + vecs[winner]
+        if outside is None and not alive.any():
+            break
+        slack = max(2.0 * shift, 1e-3)
+    cand.unpersist()
+    return picks

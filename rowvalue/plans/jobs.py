@@ -502,3 +502,67 @@ def runtime_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def phase_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each method spends its time."""
     return RL.phase_time_summary(read_run_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------- documented methods and sweeps
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _rows(spark, data_dir).select(ID, *FEATURES)
+    pop = W.popularity_scores(rows, W.valid_lines(_log(spark, data_dir)))
+    return rows.join(pop, ID)
+
+
+def select_by_centroid(spark: SparkSession, data_dir: str, t: int = BUDGET) -> DataFrame:
+    """Keep the T rows with the highest pop × distance to the relation's mean vector (linear time)."""
+    scored = S.centroid_scores(_scored(spark, data_dir), FEATURES)
+    return S.top_by_score(scored, t, "score").select(ID, *FEATURES, "pop", "score")
+
+
+GREEDY_SCHEMA = "row_id long, pick int, pop long, gain double"
+
+
+def select_greedy(spark: SparkSession, data_dir: str, t: int = BUDGET) -> DataFrame:
+    """Greedy selection: each pick maximises pop × distance to the centre of the rows picked before it."""
+    scored = _scored(spark, data_dir).persist()
+    picks = S.greedy_selection(scored, t, FEATURES)
+    return spark.createDataFrame(picks, GREEDY_SCHEMA)
+
+
+SWEEP_BUDGETS = (100, 500, 1000)
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both selection methods at several budgets, each evaluated against the popularity selection of its budget."""
+    scored = _scored(spark, data_dir).persist()
+    ranked = D.importance_top(scored, max(SWEEP_BUDGETS)).persist()
+    parts = []
+    for t in SWEEP_BUDGETS:
+        parts.append(S.top_by_pop(scored, t).select(F.lit("popularity").alias("method"), F.lit(t).alias("T"), ID, *FEATURES, "pop"))
+        parts.append(
+            S.top_by_score(ranked, t, "importance").select(
+                F.lit("importance").alias("method"), F.lit(t).alias("T"), ID, *FEATURES, "pop"
+            )
+        )
+    sel = parts[0]
+    for p in parts[1:]:
+        sel = sel.unionByName(p)
+    sel = sel.withColumn("label", F.concat_ws(":", "method", F.col("T").cast("string"))).persist()
+    base = sel.where(F.col("method") == "popularity").select("T", ID)
+    stats = sel.groupBy("label", "method", "T").agg(F.count("*").alias("rows"), F.avg("pop").alias("imp_mean"))
+    div = D.group_euclidean_diversity(sel.select("label", ID, *FEATURES), "label")
+    ids = sel.select("label", "T", ID).distinct()
+    inter = ids.join(base, ["T", ID]).groupBy("label").agg(F.count("*").alias("_i"))
+    nbase = base.groupBy("T").agg(F.count("*").alias("_nb"))
+    out = (
+        stats.join(div.select("label", "diversity"), "label")
+        .join(inter, "label", "left")
+        .join(nbase, "T")
+        .withColumn("_i", F.coalesce(F.col("_i"), F.lit(0)))
+    )
+    either = F.col("rows") + F.col("_nb") - F.col("_i")
+    return out.select(
+        "method", F.col("T").cast("int"), "rows", "imp_mean", "diversity",
+        (F.col("imp_mean") * F.col("diversity")).alias("imp_Rprime"),
+        F.when(either > 0, F.col("_i") / either).otherwise(F.lit(0.0)).alias("jaccard"),
+    )

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowvalue.operators import approx as A
 from rowvalue.operators import distance as D
+from rowvalue.operators import model as M
 from rowvalue.operators import evaluation as E
 from rowvalue.operators import reports as R
 from rowvalue.operators import runlog as RL
@@ -566,3 +568,57 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("imp_mean") * F.col("diversity")).alias("imp_Rprime"),
         F.when(either > 0, F.col("_i") / either).otherwise(F.lit(0.0)).alias("jaccard"),
     )
+
+
+# ---------------------------------------------------------------- approximate scores and the model
+
+
+def approx_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity without a per-row distinct count.
+
+    The signed-weight plan (inclusion-exclusion over each id's alternatives)
+    already replaces the per-row distinct count with a weighted sum, so the
+    estimate it gives is exact and costs one join and one sum per row.
+    """
+    return popularity(spark, data_dir).withColumnRenamed("pop", "pop_est")
+
+
+HOT_SHARE = 0.01
+
+
+def approx_hot_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical texts asked by at least 1% of the query ids, counted in one pass over the log.
+
+    Counts are exact: (text, id) pairs are de-duplicated on a key that spreads a
+    hot text over all tasks, then counted with map-side combining.
+    """
+    valid = W.valid_lines(_log(spark, data_dir))
+    pairs = valid.select("canonical", "q_id").distinct().persist()
+    n = pairs.select("q_id").distinct().count()
+    counts = pairs.groupBy("canonical").agg(F.count("*").alias("queries_est"))
+    return counts.where(F.col("queries_est") >= F.lit(HOT_SHARE * n))
+
+
+def approx_pop_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles 0.5, 0.9, 0.99 and the exact maximum of popularity."""
+    return A.pop_quantiles(popularity(spark, data_dir))
+
+
+def approx_dissimilarity_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's Euclidean dissimilarity within 1%, exact only where the bounds are loose."""
+    return A.dissimilarity_estimate(_rows(spark, data_dir))
+
+
+def approx_select_by_importance(spark: SparkSession, data_dir: str, t: int = BUDGET) -> DataFrame:
+    """T rows of nearly the highest importance (at least 98% of the T-th best), estimates within 1%."""
+    return A.importance_selection_estimate(_scored(spark, data_dir), t)
+
+
+def approx_importance_sampled_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's importance against a seeded 10% sample of the population."""
+    return A.sampled_population_importance(_scored(spark, data_dir), SAMPLE_RATE, SAMPLE_SEED)
+
+
+def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict popularity from features with a random forest trained on a seeded 80% of the rows."""
+    return M.popularity_model(_scored(spark, data_dir))

@@ -203,6 +203,10 @@ def row_fingerprints(
 ) -> DataFrame:
     """``(id, h1, h2)`` for every row and signature; a row with a null in the signature's columns
     gets no entry for it (null equals nothing).  Code-generated expressions and one explode."""
+    if not signatures:
+        return rows.select(
+            F.col(id_col), F.lit(None).cast("long").alias("h1"), F.lit(None).cast("int").alias("h2")
+        ).where(F.lit(False))
     by_lower = {c.lower(): c for c in columns}
     used = sorted({n for sig in signatures for n in sig.split(",") if n})
     hashed = rows.select(
@@ -278,18 +282,22 @@ def scored(relation: DataFrame, log: DataFrame, id_col: str = ID, columns: Seque
     return rows.join(pop, id_col)
 
 
-def hits(relation: DataFrame, log: DataFrame, id_col: str = ID, columns: Sequence[str] = QUERYABLE) -> DataFrame:
-    """Distinct ``(id, q_id)`` pairs where some valid line of ``q_id`` returns the row."""
-    rows = distinct_rows(relation, id_col)
-    texts = text_fingerprints(query_texts(valid_lines(log, columns)).select("signature", "clauses", "q_id")).persist(
+def hits_of(rows: DataFrame, valid: DataFrame, id_col: str = ID, columns: Sequence[str] = QUERYABLE) -> DataFrame:
+    """Distinct ``(id, q_id)`` pairs between distinct ``rows`` and parsed valid lines."""
+    texts = text_fingerprints(query_texts(valid).select("signature", "clauses", "q_id")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     sigs, _ = _signatures(texts)
-    texts = broadcast_if_small(texts.drop("signature"), _max_broadcast_rows(relation.sparkSession))
+    texts = broadcast_if_small(texts.drop("signature"), _max_broadcast_rows(rows.sparkSession))
     matched = row_fingerprints(rows, sigs, id_col, columns).join(texts, ["h1", "h2"])
     return matched.select(id_col, "q_id").distinct()
 
 
+def hits(relation: DataFrame, log: DataFrame, id_col: str = ID, columns: Sequence[str] = QUERYABLE) -> DataFrame:
+    """Distinct ``(id, q_id)`` pairs where some valid line of ``q_id`` returns the row."""
+    return hits_of(distinct_rows(relation, id_col), valid_lines(log, columns), id_col, columns)
+
+
 def answer(relation: DataFrame, conds: str, id_col: str = ID, columns: Sequence[str] = QUERYABLE) -> DataFrame:
     """Rows of the relation on which every clause of one query text holds.
 

@@ -9,7 +9,8 @@ output instead of recomputing the plan.
 
 from __future__ import annotations
 
-from datetime import datetime
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from rowvalue.operators import approx as A
 from rowvalue.operators import distance as D
 from rowvalue.operators import model as M
 from rowvalue.operators import evaluation as E
+from rowvalue.operators.incremental import PopularityState
 from rowvalue.operators import reports as R
 from rowvalue.operators import runlog as RL
 from rowvalue.operators import features as Fe
@@ -622,3 +624,22 @@ def approx_importance_sampled_population(spark: SparkSession, data_dir: str) ->
 def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict popularity from features with a random forest trained on a seeded 80% of the rows."""
     return M.popularity_model(_scored(spark, data_dir))
+
+
+# ---------------------------------------------------------------- incremental upkeep
+
+UPSERT_CUT = datetime(2026, 3, 1)
+
+
+def popularity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the stored popularity table from lines logged before the cut, then merge the later lines.
+
+    The merge reads only lines logged at or after the cut and updates the rows
+    they change; running it again with the same lines changes nothing.
+    """
+    rows = _rows(spark, data_dir).select(ID, *FEATURES).persist()
+    log = _log(spark, data_dir)
+    cut = F.lit(UPSERT_CUT.replace(tzinfo=timezone.utc)).cast("timestamp")
+    state = PopularityState(spark, output_path(spark, f"popularity_upsert/state-{uuid.uuid4().hex}"))
+    state.build(rows, log.where(F.col("logged_at") < cut))
+    return state.merge(rows, log.where(F.col("logged_at") >= cut))

@@ -1,8 +1,8 @@
 """Column expressions that parse the query log's clause syntax.
 
 A line's ``conds`` holds clauses ``name=value`` separated by ``;``.  Parsing is
-pure JVM-side expression work (split, transform, filter, array_sort), so it runs
-inside whole-stage code generation over the whole log without Python.
+pure JVM-side expression work (split, transform, filter, array_sort) over the
+whole log, with no Python in the tasks.
 
 Rules:
 
@@ -63,9 +63,13 @@ def _value_ok(value: Column) -> Column:
     return value.rlike(DECIMAL)
 
 
-def first_bad(toks: Column, columns: Sequence[str]) -> Column:
-    """struct<reason, token> of the first bad token, or null when the line is valid."""
-    bad = F.filter(toks, lambda t: ~(_name_ok(t["name"], columns) & _value_ok(t["value"])))
+def bad_tokens(toks: Column, columns: Sequence[str]) -> Column:
+    """The kept tokens whose name is not queryable or whose value is not a decimal number."""
+    return F.filter(toks, lambda t: ~(_name_ok(t["name"], columns) & _value_ok(t["value"])))
+
+
+def first_bad(bad: Column, columns: Sequence[str]) -> Column:
+    """struct<reason, token> of the first of the bad tokens, or null when there are none."""
     first = F.element_at(bad, 1)
     return F.when(
         F.size(bad) > 0,

@@ -30,10 +30,11 @@ def _distinct_count(df: DataFrame, group: list[str], col: str, name: str) -> Dat
 
 def canonical_queries(log: DataFrame) -> DataFrame:
     """Distinct queries in canonical spelling: ``canonical, queries, lines``."""
-    valid = W.valid_lines(log)
-    queries = _distinct_count(valid, ["canonical"], "q_id", "queries")
-    lines = valid.groupBy("canonical").agg(F.count("*").alias("lines"))
-    return queries.join(lines, "canonical")
+    # One aggregation; the distinct count is planned in two levels keyed by
+    # (canonical, q_id) first, so a text asked by a tenth of all ids is spread out.
+    return W.valid_lines(log).groupBy("canonical").agg(
+        F.count_distinct("q_id").alias("queries"), F.count("*").alias("lines")
+    )
 
 
 def hot_queries(log: DataFrame, top: int = 20) -> DataFrame:
@@ -54,11 +55,11 @@ def attribute_value_demand(log: DataFrame) -> DataFrame:
 
 def signature_profile(log: DataFrame) -> DataFrame:
     """``signature, queries, lines, texts`` per set of constrained columns."""
-    valid = W.valid_lines(log)
-    queries = _distinct_count(valid, ["signature"], "q_id", "queries")
-    texts = _distinct_count(valid, ["signature"], "canonical", "texts")
-    lines = valid.groupBy("signature").agg(F.count("*").alias("lines"))
-    return queries.join(lines, "signature").join(texts, "signature").select("signature", "queries", "lines", "texts")
+    return W.valid_lines(log).groupBy("signature").agg(
+        F.count_distinct("q_id").alias("queries"),
+        F.count("*").alias("lines"),
+        F.count_distinct("canonical").alias("texts"),
+    )
 
 
 def client_of(source) -> F.Column:

@@ -47,7 +47,11 @@ EMPTY_SIGNATURE = ""
 def parse_lines(log: DataFrame, columns: Sequence[str] = QUERYABLE) -> DataFrame:
     """Add ``valid``, ``reason``, ``token`` and ``clauses`` (null when invalid) to each log line."""
     toks = C.tokens(F.col("conds"))
-    out = log.withColumn("_toks", toks).withColumn("_bad", C.first_bad(F.col("_toks"), columns))
+    out = (
+        log.withColumn("_toks", toks)
+        .withColumn("_badarr", C.bad_tokens(F.col("_toks"), columns))
+        .withColumn("_bad", C.first_bad(F.col("_badarr"), columns))
+    )
     out = out.select(
         *log.columns,
         F.col("_bad").isNull().alias("valid"),
@@ -243,6 +247,50 @@ def _max_broadcast_rows(spark) -> int:
     return int(spark.conf.get("rowvalue.broadcast.maxRows", "2000000"))
 
 
+def _vectorised_scores(rows: DataFrame, weights: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame | None:
+    """Popularity by an Arrow-batched lookup when the weighted texts are few enough to ship.
+
+    The weighted texts (bounded by ``rowvalue.broadcast.maxRows``, checked) are
+    fingerprinted on the driver and broadcast; each task fingerprints its rows
+    per signature with NumPy and binary-searches the sorted fingerprints.  This
+    replaces the exploded (row, signature) join by array work inside the task.
+    Returns None when the texts are too many or two of them share a first
+    fingerprint, leaving the join plan to do the work.
+    """
+    import numpy as np
+
+    from rowvalue.operators import kernels
+
+    spark = rows.sparkSession
+    limit = _max_broadcast_rows(spark)
+    if weights.limit(limit + 1).count() > limit:
+        return None
+    names = [c.lower() for c in columns]
+    col_pos = {n: i for i, n in enumerate(names)}
+    texts = weights.select("clauses", "weight").collect()
+    tid, cidx, vals, wts, sigs = [], [], [], [], set()
+    for i, r in enumerate(texts):
+        wts.append(int(r["weight"]))
+        sig = []
+        for c in r["clauses"]:
+            tid.append(i)
+            cidx.append(col_pos[c["name"]])
+            vals.append(float(c["value"]))
+            sig.append(col_pos[c["name"]])
+        sigs.add(tuple(sorted(set(sig))))
+    f1, f2 = kernels.set_fingerprints(
+        np.array(tid, dtype=np.int64), np.array(cidx, dtype=np.int64), np.array(vals, dtype=np.float64), len(texts)
+    )
+    order = np.argsort(f1, kind="stable")
+    keys1, keys2, w = f1[order], f2[order], np.array(wts, dtype=np.int64)[order]
+    if len(keys1) > 1 and (keys1[1:] == keys1[:-1]).any():
+        return None
+    run = kernels.weight_lookup(list(columns), id_col, [list(s) for s in sorted(sigs)], keys1, keys2, w)
+    schema = f"{id_col} long, pop long"
+    cols = [F.col(c).cast("double").alias(c) if c != id_col else F.col(c) for c in columns]
+    return rows.select(*cols).mapInPandas(run, schema)
+
+
 def popularity_scores(
     rows: DataFrame,
     valid: DataFrame,
@@ -252,6 +300,11 @@ def popularity_scores(
 ) -> DataFrame:
     """``(id, pop)`` for every row of ``rows`` (one per id), 0 for rows no query returns."""
     weights, fallback = text_weights(valid, max_alternatives)
+    weights = weights.persist(StorageLevel.MEMORY_AND_DISK)
+    if fallback.limit(1).count() == 0:
+        fast = _vectorised_scores(rows, weights, id_col, columns)
+        if fast is not None:
+            return fast
     payload = text_fingerprints(
         weights.select("signature", "clauses", "weight", F.lit(None).cast("long").alias("q_id")).unionByName(
             fallback.select("signature", "clauses", F.lit(0).cast("long").alias("weight"), "q_id")

@@ -59,12 +59,26 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster's default parallelism.
+
+    A small file with one row group is read by a single task, and everything
+    pipelined after the scan (parsing, exploding, kernels) would run on one
+    core.  Large inputs arrive in many splits and are left as they are.
+    Projections and filters are still pushed below the repartition into the scan.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, with the declared schema when the table has one."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    return spread(reader.parquet(table_path(folder, name)))
 
 
 def read_tuples(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from rowvalue.plans import jobs
 from rowvalue.plans.reference import available, reference_sql
 from tests.helpers import assert_same, duck
 
-NAMES = available()
+# Statements whose query is a streaming run are compared by the entry tests instead.
+NAMES = [n for n in available() if hasattr(jobs, n)]
 
 
 @pytest.mark.parametrize("name", NAMES)

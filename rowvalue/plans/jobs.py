@@ -404,11 +404,18 @@ def stale_selection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workload_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of answerable queries that each evaluated selection can still answer."""
+    """Share of answerable queries that each evaluated selection can still answer.
+
+    Answerable ids come from per-id match counts (no hit table); coverage needs
+    hits only for the rows kept in the files, a set bounded by their budgets.
+    """
     sel = E.selection_files(_picked(spark, data_dir))
-    hit = workload_hits(spark, data_dir).persist()
-    answerable = hit.select("q_id").distinct().count()
+    rows = _rows(spark, data_dir)
+    valid = W.valid_lines(_log(spark, data_dir))
+    answerable = W.query_match_counts(rows, valid).where(F.col("matched") > 0).count()
     kept = sel.select("file_name", ID).distinct()
+    kept_rows = rows.join(kept.select(ID).distinct(), ID, "left_semi")
+    hit = W.hits_of(kept_rows, valid)
     covered = kept.join(hit, ID).select("file_name", "q_id").distinct().groupBy("file_name").agg(
         F.count("*").alias("covered")
     )

@@ -210,3 +210,35 @@ def set_fingerprints(text_ids: np.ndarray, col_idx: np.ndarray, values: np.ndarr
         np.bitwise_xor.at(f1, text_ids[sel], a)
         np.bitwise_xor.at(f2, text_ids[sel], b)
     return f1, f2
+
+
+def set_counts(columns: list[str], signatures: list[list[int]], keys1, keys2):
+    """mapInPandas kernel: per task, how many of its rows match each clause set (by key position)."""
+    used = sorted({j for sig in signatures for j in sig})
+
+    def run(batches):
+        counts = np.zeros(len(keys1), dtype=np.int64)
+        for pdf in batches:
+            n = len(pdf)
+            h1, h2, present = {}, {}, {}
+            for j in used:
+                col = pdf[columns[j]]
+                present[j] = col.notna().to_numpy()
+                with np.errstate(over="ignore"):
+                    h1[j], h2[j] = value_hashes(col.fillna(0).to_numpy(dtype=np.float64), j)
+            for sig in signatures:
+                f1 = np.zeros(n, dtype=np.uint64)
+                f2 = np.zeros(n, dtype=np.uint64)
+                ok = np.ones(n, dtype=bool)
+                for j in sig:
+                    f1 ^= h1[j]
+                    f2 ^= h2[j]
+                    ok &= present[j]
+                pos = np.searchsorted(keys1, f1)
+                pos[pos >= len(keys1)] = 0
+                hit = ok & (keys1[pos] == f1) & (keys2[pos] == f2)
+                counts += np.bincount(pos[hit], minlength=len(keys1))
+        nz = np.flatnonzero(counts)
+        yield pd.DataFrame({"_k": nz.astype(np.int64), "matched": counts[nz]})
+
+    return run

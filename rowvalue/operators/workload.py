@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowvalue.functions import clauses as C
 from rowvalue.sources.tables import FEATURES, ID
@@ -369,12 +370,66 @@ def answer(relation: DataFrame, conds: str, id_col: str = ID, columns: Sequence[
     return distinct_rows(relation, id_col).where(cond)
 
 
+def _vectorised_counts(rows: DataFrame, texts: DataFrame, columns: Sequence[str]) -> DataFrame | None:
+    """Match counts per text by the Arrow-batched lookup, when the distinct clause sets are few enough.
+
+    The distinct clause sets (checked against ``rowvalue.broadcast.maxRows``) are
+    fingerprinted on the driver; tasks count their matching rows per set and the
+    per-task counts are summed.  Returns None when the sets are too many.
+    """
+    import numpy as np
+
+    from rowvalue.operators import kernels
+
+    spark = rows.sparkSession
+    limit = _max_broadcast_rows(spark)
+    sets = texts.select("clauses").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    if sets.limit(limit + 1).count() > limit:
+        return None
+    col_pos = {c.lower(): i for i, c in enumerate(columns)}
+    listed = [r["clauses"] for r in sets.collect()]
+    tid, cidx, vals, sigs = [], [], [], set()
+    for i, clauses in enumerate(listed):
+        sig = []
+        for c in clauses:
+            tid.append(i)
+            cidx.append(col_pos[c["name"]])
+            vals.append(float(c["value"]))
+            sig.append(col_pos[c["name"]])
+        sigs.add(tuple(sorted(set(sig))))
+    f1, f2 = kernels.set_fingerprints(
+        np.array(tid, dtype=np.int64), np.array(cidx, dtype=np.int64), np.array(vals, dtype=np.float64), len(listed)
+    )
+    order = np.argsort(f1, kind="stable")
+    keys1, keys2 = f1[order], f2[order]
+    if len(keys1) > 1 and (keys1[1:] == keys1[:-1]).any():
+        return None
+    run = kernels.set_counts(list(columns), [list(s) for s in sorted(sigs)], keys1, keys2)
+    cols = [F.col(c).cast("double").alias(c) for c in columns]
+    partial = rows.select(*cols).mapInPandas(run, "_k long, matched long")
+    per_key = partial.groupBy("_k").agg(F.sum("matched").alias("matched"))
+    # The clause sets are bounded by the limit above, so their index table is built from the driver's list.
+    index = spark.createDataFrame(
+        [(int(k), listed[int(i)]) for k, i in enumerate(order)],
+        T.StructType([T.StructField("_k", T.LongType()), T.StructField("clauses", C.CLAUSE_TYPE)]),
+    )
+    counted = index.join(per_key, "_k", "left").select(
+        "clauses", F.coalesce(F.col("matched"), F.lit(0)).cast("long").alias("matched")
+    )
+    return texts.join(counted, "clauses", "left").withColumn(
+        "matched", F.coalesce(F.col("matched"), F.lit(0)).cast("long")
+    )
+
+
 def text_match_counts(rows: DataFrame, texts: DataFrame, id_col: str = ID, columns: Sequence[str] = QUERYABLE) -> DataFrame:
     """Add ``matched``, the number of rows each text (``signature, clauses``) returns.
 
     Rows are grouped by their fingerprint per signature, so the count is one
     aggregate over the exploded rows and never lists the matching rows.
     """
+    fast = _vectorised_counts(rows, texts, columns)
+    if fast is not None:
+        return fast
     fp = text_fingerprints(texts).persist(StorageLevel.MEMORY_AND_DISK)
     sigs = sorted(r["signature"] for r in fp.select("signature").distinct().collect())
     counts = row_fingerprints(rows, sigs, id_col, columns).groupBy("h1", "h2").agg(F.count("*").alias("matched"))

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowvalue.llm import bpe, packing, token_counts
+from rowvalue.llm import (
+    bpe, language, near_duplicates, packing, quality_model, quality_rules, secrets, token_counts, toxicity, vector_search,
+)
 from rowvalue.sources.tables import table_path
 
 
@@ -20,6 +22,18 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth embedding."""
+    vectors = read(spark, data_dir, "embeddings")
+    return vector_search.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, with texts of known language from the documents to learn from."""
+    model = language.fit_texts(read(spark, data_dir, "documents"))
+    return language.identify(read(spark, data_dir, "pages"), model)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, with a checksum of each piece's ids."""
     return pieces(read(spark, data_dir, "documents"))
@@ -32,6 +46,46 @@ def pieces(docs: DataFrame) -> DataFrame:
     )
 
 
+def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and repetition counts of every document, and whether the weighted rules keep it."""
+    judged = quality_rules.judge(read(spark, data_dir, "documents"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
+    )
+
+
+def quality_model_for(spark: SparkSession, data_dir: str):
+    return quality_model.fit_on(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posterior quality of every document from its text, its site and its section."""
+    return quality_model.judge(read(spark, data_dir, "documents"), quality_model_for(spark, data_dir))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the size of its shingle set and its group of near copies."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the ids is held out from learning, to measure it by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read(spark, data_dir, "documents")
+    model = toxicity.fit_on(docs, read(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate secret with its place, a digest instead of its value, and the forest's verdict."""
+    found = secrets.find_secrets(read(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "start", F.length("value").cast("long").alias("length"), F.sha2("value", 256).alias("value_sha256"),
+        "probability", "is_secret",
+    )
+
+
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of its ids and of the decoded text."""
     docs = read(spark, data_dir, "documents")

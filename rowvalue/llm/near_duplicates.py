@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +39,16 @@ LINKED = 75
 COMMON_SHINGLES = 50_000
 #: Documents of one batch that must share a shingle for it to be counted as common.
 COMMON_IN_BATCH = 8
-#: Bins of the histogram that bounds the difference of two sets.
-BINS = 64
+#: Bins of the histogram that bounds the difference of two sets, of one byte each.
+BINS = 256
 #: Most members of a mixed group that one task compares with as many others.
 BLOCK = 4096
 #: Groups of a common signature are led by one set for each of so many shares, and these leaders by one.
 SHARES = 32
 
 MEMO_WORDS = 500_000
+#: Odd multiplier of the rolling hash.
+ORDER = np.uint64(0xD6E8FEB86659FD93)
 
 
 class WordHashes(dict):
@@ -65,23 +68,37 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) ^ (x >> np.uint64(32))
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of a text's word shingles; a shorter text is one shingle, one without words has none."""
-    words = (text or "").encode("utf-8", "replace").lower().split()  # on bytes: only A to Z, only blank and 09 to 0D
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(word_hashes.__getitem__, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
-    total = np.full(len(words) - width + 1, width, np.uint64)
+def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's word shingles; a shorter text is one shingle, one without words has none."""
+    # On bytes, only A to Z change case and only blank and 09 to 0D part words.
+    words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
+    sizes = [len(w) for w in words]
+    hashes = np.fromiter(map(word_hashes.__getitem__, chain.from_iterable(words)), np.uint64, sum(sizes))
+    rolled = rolling(hashes, SHINGLE_WORDS) if len(hashes) >= SHINGLE_WORDS else hashes[:0]
+    found, start = [], 0
+    for size in sizes:
+        if size >= SHINGLE_WORDS:
+            ordered = np.sort(rolled[start : start + size - SHINGLE_WORDS + 1])
+            found.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
+        else:
+            found.append(rolling(hashes[start : start + size], size) if size else hashes[:0])
+        start += size
+    return found
+
+
+def rolling(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` words, in which their order counts."""
+    total = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
-        total = mixed(total + hashes[i : len(hashes) - width + 1 + i])
-    return np.unique(total)
+        total *= ORDER
+        total += hashes[i : len(hashes) - width + 1 + i]
+    return mixed(total)
 
 
 @lru_cache(maxsize=256)
 def known_shingles(text: str | None) -> np.ndarray:
     """Shingles of a text that is compared many times in a row."""
-    return shingles(text)
+    return shingle_sets([text])[0]
 
 
 def set_id(elements: np.ndarray) -> int:
@@ -94,6 +111,16 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
     return bool(shared) and 100 * shared >= LINKED * (len(a) + len(b) - shared)
 
 
+def histogram(elements: np.ndarray) -> bytes:
+    """Elements in each equal range of the domain; counts over 255 stay there, which keeps the bound."""
+    counts = np.bincount((elements >> np.uint64(56)).astype(np.int64), minlength=BINS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def histograms(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+
+
 def most_different(a: int, b: int) -> int:
     """Elements in which linked sets of these sizes differ at most."""
     return (100 - LINKED) * (a + b) // (100 + LINKED)
@@ -131,8 +158,8 @@ def _describe(docs: DataFrame) -> DataFrame:
         for batch in batches:
             sets = []
             for part in slices(batch, "text"):
-                sets += [shingles(t) for t in part.column("text").to_pylist()]
-            bins = [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=BINS).astype("<u4").tobytes() for s in sets]
+                sets += shingle_sets(part.column("text").to_pylist())
+            bins = [histogram(s) for s in sets]
             nothing = pa.nulls(len(sets), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([set_id(s) for s in sets], pa.int64()),
@@ -157,8 +184,7 @@ def _sign(docs: DataFrame, common: np.ndarray) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 keys, shares, nodes = [], [], []
-                for text in part.column("text").to_pylist():
-                    elements = shingles(text)
+                for elements in shingle_sets(part.column("text").to_pylist()):
                     node = set_id(elements)
                     if not len(elements) or node in signed:
                         continue
@@ -203,20 +229,22 @@ def _lead(signed: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "signature long, share int, leader long, member long")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+def _texts(nodes: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, text``: a document for each of the given set ids."""
+    chosen = nodes.join(sets.select("node", "chosen_id"), "node")
+    return written(docs.join(chosen.hint("shuffle_hash"), F.col("doc_id") == F.col("chosen_id")).select("node", "text"), "compared-texts")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of set ids whose documents are linked, by comparing whole texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text_b"):
-                texts = zip(part.column("text_a").to_pylist(), part.column("text_b").to_pylist())
-                keep = pa.array([linked(known_shingles(x), known_shingles(y)) for x, y in texts], pa.bool_())
+                both = zip(part.column("text_a").to_pylist(), part.column("text_b").to_pylist())
+                keep = pa.array([linked(known_shingles(x), known_shingles(y)) for x, y in both], pa.bool_())
                 yield part.select(["a", "b"]).filter(keep)
 
-    chosen = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "chosen_id"), "node")
-    texts = written(
-        docs.join(chosen.hint("shuffle_hash"), F.col("doc_id") == F.col("chosen_id")).select("node", "text"), "compared-texts"
-    )
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return written(both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "linked-sets")
 
@@ -224,47 +252,52 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Leave out pairs that their sizes or histograms prove too different."""
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("bins").alias(f"bins_{name}"))
+        return sets.select(*[F.col(c).alias(f"{c}_{name}") for c in ("node", "size", "bins")]).withColumnRenamed(f"node_{name}", name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, BINS).astype(np.int64) for c in ("bins_a", "bins_b"))
-                yield batch.select(["a", "b"]).filter(pa.array(alike(a, b)))
+                (a, b), (m, n) = ([batch.column(f"{c}_{x}") for x in "ab"] for c in ("bins", "size"))
+                yield batch.select(["a", "b"]).filter(pa.array(alike(histograms(a), histograms(b), m.to_numpy(), n.to_numpy())))
 
-    near = (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * LINKED)
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b", "bins_a", "bins_b").mapInArrow(run, "a long, b long")
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "bins_a", "bins_b", "size_a", "size_b")
+    return both.mapInArrow(run, "a long, b long")
 
 
-def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether sets with these histograms may be linked: their counts differ no more than linked sets do."""
-    return np.abs(a - b).sum(-1) * (100 + LINKED) <= (100 - LINKED) * (a.sum(-1) + b.sum(-1))
+def alike(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Whether sets with these histograms and sizes may be linked: their counts differ no more than linked sets do."""
+    most = (100 - LINKED) * (size_a + size_b) // (100 + LINKED)
+    return (np.abs(size_a - size_b) <= most) & (np.abs(a - b).sum(-1) <= most)
 
 
 def _across(groups: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
-    """Possible pairs ``a, b`` between the components of each signature's group that is not connected yet."""
+    """Possible pairs ``a, b`` between the components of each signature's group that is not connected yet.
+
+    Similar sets share many signatures, so most groups have the same members as another one and need no look.
+    """
     members = groups.select("signature", F.explode(F.array("leader", "member")).alias("node")).distinct()
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed_groups = members.groupBy("signature").agg(
-        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
-    ).where("low <> high and n > 2")
+        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
+        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"),
+    ).where("low <> high and n > 2").groupBy("n", "members").agg(F.min("signature").alias("signature"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     tiles = (
-        members.join(mixed_groups, "signature").join(sets.select("node", "bins"), "node")
+        members.join(mixed_groups, "signature").join(sets.select("node", "size", "bins"), "node")
         .withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "root", "bins")
+        .select("signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "root", "size", "bins")
     )
 
     def run(table: pa.Table) -> pa.Table:
-        node, root, own = (table.column(c).to_numpy() for c in ("node", "root", "own"))
-        bins = np.frombuffer(b"".join(table.column("bins").to_pylist()), "<u4").reshape(-1, BINS).astype(np.int64)
+        node, root, own, size = (table.column(c).to_numpy() for c in ("node", "root", "own", "size"))
+        bins = histograms(table.column("bins"))
         low, high = table.column("i")[0].as_py(), table.column("j")[0].as_py()
         columns = np.flatnonzero(own == high)
         found = [np.empty((0, 2), np.int64)]
         for row in np.flatnonzero(own == low):
             there = columns[(root[columns] != root[row])]
-            there = there[alike(bins[there], bins[row])]
+            there = there[alike(bins[there], bins[row], size[there], size[row])]
             found.append(np.column_stack([np.minimum(node[there], node[row]), np.maximum(node[there], node[row])]))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -295,12 +328,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = shares.select("signature", F.lit(0).alias("share"), F.col("leader").alias("node")).distinct()
     groups = led.where("leader <> member").unionByName(written(_lead(leaders), "signature-groups"))
     pairs = groups.select(F.col("leader").alias("a"), F.col("member").alias("b")).distinct()
-    links = _verified(written(_possible(pairs, sets), "possible-pairs"), sets, docs)
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, docs)
+    links = _verified(written(_possible(pairs, sets), "possible-pairs"), texts)
     roots = connected_components(links)
 
     rest = written(_across(groups, roots, sets).join(links, ["a", "b"], "left_anti"), "possible-pairs")
     if not rest.isEmpty():
-        more = _verified(rest, sets, docs)
+        more = _verified(rest, texts)
         roots = connected_components(links.union(more))
 
     placed = own.select("doc_id", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -25,17 +25,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from rowvalue.sources.tables import ID
 
 # Blanks and tabs at either end of a token, a name or a value.
 EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-CLAUSE_TYPE = T.ArrayType(
-    T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.DoubleType())])
-)
-
 
 def _trim(c: Column) -> Column:
     return F.regexp_replace(c, EDGE_BLANKS, "")
@@ -83,30 +80,38 @@ def first_bad(bad: Column, columns: Sequence[str]) -> Column:
 
 
 def clause_array(toks: Column) -> Column:
-    """Canonical clauses of a valid line: distinct (lower name, double value), sorted.
+    """Canonical clauses of a valid line: distinct (lower name, double value, exact), sorted.
 
-    Adding 0.0 folds -0 into 0 so that equal numbers always compare equal.
+    Adding 0.0 folds -0 into 0 so that equal numbers always compare equal.  Row ids can be larger than a double
+    holds exactly, so ``exact`` is their integer; it is null for other columns and for fractions.
     """
+    def exact(t: Column) -> Column:
+        number = t["value"].try_cast("decimal(38,10)")
+        return F.when((F.lower(t["name"]) == ID) & (number == F.floor(number)), number.try_cast("long"))
+
     pairs = F.transform(
         toks,
         lambda t: F.struct(
             F.lower(t["name"]).alias("name"),
             (t["value"].try_cast("double") + F.lit(0.0)).alias("value"),
+            exact(t).alias("exact"),
         ),
     )
     return F.array_sort(F.array_distinct(pairs))
 
 
 def format_number(v: Column) -> Column:
-    """A clause value without trailing zeros: 7.0 gives '7', 7.50 gives '7.5'."""
+    """A clause value as a plain decimal without trailing zeros: 7.0 gives '7', 0.0005 gives '0.0005'."""
     integral = (v == F.floor(v)) & (F.abs(v) < F.lit(9.0e18))
-    return F.when(integral, v.cast("long").cast("string")).otherwise(v.cast("string"))
+    plain = F.regexp_replace(v.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    exact = plain.try_cast("double") == v
+    return F.when(integral, v.cast("long").cast("string")).when(exact, plain).otherwise(v.cast("string"))
 
 
 def canonical_text(clauses: Column) -> Column:
     """Canonical spelling of a clause array: 'name=value' joined by ';' ('' for none)."""
     return F.array_join(
-        F.transform(clauses, lambda c: F.concat(c["name"], F.lit("="), format_number(c["value"]))), ";"
+        F.transform(clauses, lambda c: F.concat(c["name"], F.lit("="), F.coalesce(c["exact"].cast("string"), format_number(c["value"])))), ";"
     )
 
 

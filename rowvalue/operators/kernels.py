@@ -135,110 +135,3 @@ def pairwise_grid(cols: Sequence[str], weights_col: str | None = None):
         return run
 
     return make
-
-
-# ---------------------------------------------------------------- clause-set fingerprints
-
-_M1 = np.uint64(0xBF58476D1CE4E5B9)
-_M2 = np.uint64(0x94D049BB133111EB)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """The splitmix64 finaliser: a bijection on 64-bit words with good avalanche."""
-    x = x ^ (x >> np.uint64(30))
-    x = x * _M1
-    x = x ^ (x >> np.uint64(27))
-    x = x * _M2
-    return x ^ (x >> np.uint64(31))
-
-
-def value_hashes(values: np.ndarray, column: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 64-bit hashes of (column, value) for an array of doubles (-0 folded into 0)."""
-    bits = (np.asarray(values, dtype=np.float64) + 0.0).view(np.uint64)
-    salt1 = _mix(np.array([2 * column + 1], dtype=np.uint64))[0]
-    salt2 = _mix(np.array([2 * column + 2 + (1 << 40)], dtype=np.uint64))[0]
-    with np.errstate(over="ignore"):
-        return _mix(bits ^ salt1), _mix(_mix(bits ^ salt2) + np.uint64(0x9E3779B97F4A7C15))
-
-
-def weight_lookup(columns: list[str], id_col: str, signatures: list[list[int]], keys1, keys2, weights):
-    """mapInPandas kernel: each row's summed weight over the clause sets it matches.
-
-    ``signatures`` lists the column positions of every signature present;
-    ``keys1`` (sorted, unique), ``keys2`` and ``weights`` describe the weighted
-    clause sets by their two fingerprints.  A row matches a set of signature s
-    when the XOR of its per-column hashes over s equals the set's fingerprint;
-    a row with a null in s has no entry for s.
-    """
-    used = sorted({j for sig in signatures for j in sig})
-
-    def run(batches):
-        for pdf in batches:
-            n = len(pdf)
-            h1, h2, present = {}, {}, {}
-            for j in used:
-                col = pdf[columns[j]]
-                present[j] = col.notna().to_numpy()
-                vals = col.fillna(0).to_numpy(dtype=np.float64)
-                with np.errstate(over="ignore"):
-                    h1[j], h2[j] = value_hashes(vals, j)
-            total = np.zeros(n, dtype=np.int64)
-            for sig in signatures:
-                f1 = np.zeros(n, dtype=np.uint64)
-                f2 = np.zeros(n, dtype=np.uint64)
-                ok = np.ones(n, dtype=bool)
-                for j in sig:
-                    f1 ^= h1[j]
-                    f2 ^= h2[j]
-                    ok &= present[j]
-                pos = np.searchsorted(keys1, f1)
-                pos[pos >= len(keys1)] = 0
-                hit = ok & (keys1[pos] == f1) & (keys2[pos] == f2)
-                total += np.where(hit, weights[pos], 0)
-            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "pop": total})
-
-    return run
-
-
-def set_fingerprints(text_ids: np.ndarray, col_idx: np.ndarray, values: np.ndarray, n_texts: int):
-    """Fingerprints of clause sets given as (text, column, value) triples: XOR of the clause hashes."""
-    f1 = np.zeros(n_texts, dtype=np.uint64)
-    f2 = np.zeros(n_texts, dtype=np.uint64)
-    for j in np.unique(col_idx):
-        sel = col_idx == j
-        a, b = value_hashes(values[sel], int(j))
-        np.bitwise_xor.at(f1, text_ids[sel], a)
-        np.bitwise_xor.at(f2, text_ids[sel], b)
-    return f1, f2
-
-
-def set_counts(columns: list[str], signatures: list[list[int]], keys1, keys2):
-    """mapInPandas kernel: per task, how many of its rows match each clause set (by key position)."""
-    used = sorted({j for sig in signatures for j in sig})
-
-    def run(batches):
-        counts = np.zeros(len(keys1), dtype=np.int64)
-        for pdf in batches:
-            n = len(pdf)
-            h1, h2, present = {}, {}, {}
-            for j in used:
-                col = pdf[columns[j]]
-                present[j] = col.notna().to_numpy()
-                with np.errstate(over="ignore"):
-                    h1[j], h2[j] = value_hashes(col.fillna(0).to_numpy(dtype=np.float64), j)
-            for sig in signatures:
-                f1 = np.zeros(n, dtype=np.uint64)
-                f2 = np.zeros(n, dtype=np.uint64)
-                ok = np.ones(n, dtype=bool)
-                for j in sig:
-                    f1 ^= h1[j]
-                    f2 ^= h2[j]
-                    ok &= present[j]
-                pos = np.searchsorted(keys1, f1)
-                pos[pos >= len(keys1)] = 0
-                hit = ok & (keys1[pos] == f1) & (keys2[pos] == f2)
-                counts += np.bincount(pos[hit], minlength=len(keys1))
-        nz = np.flatnonzero(counts)
-        yield pd.DataFrame({"_k": nz.astype(np.int64), "matched": counts[nz]})
-
-    return run

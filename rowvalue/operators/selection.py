@@ -60,6 +60,8 @@ def greedy_selection(scored: DataFrame, t: int, cols, id_col: str = ID, pool: in
     the triangle inequality; beyond s the bound grows by P (the largest pop)
     per unit of distance.  Rounds are decided inside the pool while its best
     gain clears the bound; then a new pass starts with twice the slack used.
+    A pass whose pool decides nothing, as with more ties than it holds, picks
+    the exact best row of all candidates, so every pass adds at least one row.
     Returns ``[(id, pick, pop, gain)]`` for at most ``t`` rounds, ties by id.
     """
     import numpy as np
@@ -93,7 +95,7 @@ def greedy_selection(scored: DataFrame, t: int, cols, id_col: str = ID, pool: in
         pops = np.array([float(r["pop"]) for r in inside])
         rid = np.array([r[id_col] for r in inside])
         alive = np.ones(len(inside), dtype=bool)
-        shift = 0.0
+        shift, before = 0.0, len(picks)
         while len(picks) < t and alive.any():
             centre = total / len(picks)
             gain = pops * np.sqrt(((vecs - centre) ** 2).sum(axis=1))
@@ -110,6 +112,16 @@ def greedy_selection(scored: DataFrame, t: int, cols, id_col: str = ID, pool: in
             picked.add(int(rid[winner]))
             alive[winner] = False
             total = total + vecs[winner]
+        if len(picks) == before:
+            gain_now = F.col("pop") * d0
+            ranked = rest.withColumn("_gain", gain_now).orderBy(F.round("_gain", 6).desc(), F.col(id_col).asc())
+            # Without any gain left to win and without popularity to create some, the rest follows by id.
+            idle = max((r["pop"] for r in best), default=0) == 0 and rest.where("pop > 0").isEmpty()
+            for r in ranked.limit(t - len(picks) if idle else 1).collect():
+                picks.append((int(r[id_col]), len(picks) + 1, int(r["pop"]), float(r["_gain"])))
+                picked.add(int(r[id_col]))
+                total = total + np.array([float(r[c]) for c in cols])
+            continue
         if outside is None and not alive.any():
             break
         slack = max(2.0 * shift, 1e-3)

@@ -30,7 +30,6 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rowvalue.functions import clauses as C
 from rowvalue.sources.tables import FEATURES, ID
@@ -161,42 +160,34 @@ def text_weights(valid: DataFrame, max_alternatives: int = MAX_ALTERNATIVES) ->
 
 
 def distinct_rows(relation: DataFrame, id_col: str = ID) -> DataFrame:
-    """One row per id; the relation may deliver a row more than once (identical copies)."""
-    return relation.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
+    """One row per id; the relation may deliver a row more than once (identical copies).
 
-
-def _signatures(texts: DataFrame) -> tuple[list[str], bool]:
-    """Distinct signatures of a text table (bounded by the power set of the queryable
-    columns) and whether any line carries a query id for exact counting."""
-    row = texts.agg(
-        F.collect_set("signature").alias("sigs"), F.max(F.col("q_id").isNotNull()).alias("ids")
-    ).first()
-    return sorted(row["sigs"] or []), bool(row["ids"])
+    The number of partitions is set, so that adaptive execution does not merge the small rows into few tasks
+    just before each of them is multiplied by the signatures.
+    """
+    partitions = int(relation.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return relation.where(F.col(id_col).isNotNull()).repartition(partitions, id_col).dropDuplicates([id_col])
 
 
-def _xor_all(cols: Sequence[Column], zero: Column) -> Column:
-    out = zero
-    for c in cols:
-        out = out.bitwiseXOR(c)
-    return out
+def _signatures(texts: DataFrame) -> list[str]:
+    """Distinct signatures of a text table, bounded by the power set of the queryable columns."""
+    return sorted(r["signature"] for r in texts.select("signature").distinct().collect())
 
 
 def text_fingerprints(texts: DataFrame) -> DataFrame:
-    """Replace ``signature, key`` of a text table by its 96-bit join fingerprint ``h1, h2``.
-
-    The fingerprint of a clause set is the XOR over its clauses of
-    ``xxhash64(name, value)`` (h1) and ``murmur3(name, value)`` (h2).  A row's
-    fingerprint for a signature XORs the same per-column hashes of its values,
-    so one hash per column and row serves every signature.  Names within a
-    clause set are distinct, so no term cancels; a false match needs two
-    independent hash collisions at once.
+    """Replace ``clauses`` of a text table by its 96-bit join fingerprint ``h1, h2``.
+
+    The fingerprint of a clause set is the XOR over its clauses of two hashes of (name, value), with the exact
+    integer beside the number where the clause names the row id.  A row's fingerprint for a signature XORs the
+    same hashes of its own values, so one hash per column and row serves every signature.  Names within a clause
+    set are distinct, so no term cancels; a false match needs two independent hash collisions at once.
     """
     h1 = F.aggregate(
-        F.transform("clauses", lambda c: F.xxhash64(c["name"], c["value"])), F.lit(0).cast("long"),
+        F.transform("clauses", lambda c: F.xxhash64(c["name"], c["value"], c["exact"])), F.lit(0).cast("long"),
         lambda acc, x: acc.bitwiseXOR(x),
     )
     h2 = F.aggregate(
-        F.transform("clauses", lambda c: F.hash(c["name"], c["value"])), F.lit(0),
+        F.transform("clauses", lambda c: F.hash(c["name"], c["value"], c["exact"])), F.lit(0),
         lambda acc, x: acc.bitwiseXOR(x),
     )
     rest = [c for c in texts.columns if c not in ("clauses",)]
@@ -206,90 +197,37 @@ def text_fingerprints(texts: DataFrame) -> DataFrame:
 def row_fingerprints(
     rows: DataFrame, signatures: Sequence[str], id_col: str = ID, columns: Sequence[str] = QUERYABLE
 ) -> DataFrame:
-    """``(id, h1, h2)`` for every row and signature; a row with a null in the signature's columns
-    gets no entry for it (null equals nothing).  Code-generated expressions and one explode."""
-    if not signatures:
-        return rows.select(
-            F.col(id_col), F.lit(None).cast("long").alias("h1"), F.lit(None).cast("int").alias("h2")
-        ).where(F.lit(False))
+    """``(id, h1, h2)`` for every row and signature with clauses.
+
+    A signature is a bit mask over the columns: each row is exploded once per mask, and the hashes whose bits are
+    set are XORed.  A row with a null in one of them gets no entry, since null equals nothing.
+    """
     by_lower = {c.lower(): c for c in columns}
     used = sorted({n for sig in signatures for n in sig.split(",") if n})
-    hashed = rows.select(
-        F.col(id_col),
-        *[F.xxhash64(F.lit(n), F.col(by_lower[n]).cast("double") + F.lit(0.0)).alias(f"_a_{n}") for n in used],
-        *[F.hash(F.lit(n), F.col(by_lower[n]).cast("double") + F.lit(0.0)).alias(f"_b_{n}") for n in used],
-        *[F.col(by_lower[n]).isNotNull().alias(f"_p_{n}") for n in used],
-    )
-    entries = []
-    for sig in signatures:
-        names = [n for n in sig.split(",") if n]
-        present = F.lit(True)
-        for n in names:
-            present = present & F.col(f"_p_{n}")
-        fp = F.struct(
-            _xor_all([F.col(f"_a_{n}") for n in names], F.lit(0).cast("long")).alias("h1"),
-            _xor_all([F.col(f"_b_{n}") for n in names], F.lit(0)).alias("h2"),
-        )
-        entries.append(F.when(present, fp))
-    exploded = hashed.select(F.col(id_col), F.explode(F.array(*entries)).alias("_e"))
-    return exploded.where(F.col("_e").isNotNull()).select(id_col, "_e.h1", "_e.h2")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking the row count; beyond it the planner picks a shuffle join.
-
-    The caller passes a persisted frame so the count does not recompute it.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def _max_broadcast_rows(spark) -> int:
-    return int(spark.conf.get("rowvalue.broadcast.maxRows", "2000000"))
-
+    masks = [sum(1 << used.index(n) for n in sig.split(",")) for sig in signatures if sig]
 
-def _vectorised_scores(rows: DataFrame, weights: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame | None:
-    """Popularity by an Arrow-batched lookup when the weighted texts are few enough to ship.
+    def parts(n: str) -> list[Column]:
+        value = F.col(by_lower[n])
+        exact = [value.cast("long")] if by_lower[n] == id_col else []
+        return [F.lit(n), value.cast("double") + F.lit(0.0), *exact]
 
-    The weighted texts (bounded by ``rowvalue.broadcast.maxRows``, checked) are
-    fingerprinted on the driver and broadcast; each task fingerprints its rows
-    per signature with NumPy and binary-searches the sorted fingerprints.  This
-    replaces the exploded (row, signature) join by array work inside the task.
-    Returns None when the texts are too many or two of them share a first
-    fingerprint, leaving the join plan to do the work.
-    """
-    import numpy as np
-
-    from rowvalue.operators import kernels
-
-    spark = rows.sparkSession
-    limit = _max_broadcast_rows(spark)
-    if weights.limit(limit + 1).count() > limit:
-        return None
-    names = [c.lower() for c in columns]
-    col_pos = {n: i for i, n in enumerate(names)}
-    texts = weights.select("clauses", "weight").collect()
-    tid, cidx, vals, wts, sigs = [], [], [], [], set()
-    for i, r in enumerate(texts):
-        wts.append(int(r["weight"]))
-        sig = []
-        for c in r["clauses"]:
-            tid.append(i)
-            cidx.append(col_pos[c["name"]])
-            vals.append(float(c["value"]))
-            sig.append(col_pos[c["name"]])
-        sigs.add(tuple(sorted(set(sig))))
-    f1, f2 = kernels.set_fingerprints(
-        np.array(tid, dtype=np.int64), np.array(cidx, dtype=np.int64), np.array(vals, dtype=np.float64), len(texts)
+    absent = sum((F.when(F.col(by_lower[n]).isNull(), 1 << i).otherwise(0) for i, n in enumerate(used)), F.lit(0))
+    hashed = rows.select(
+        F.col(id_col), absent.alias("_absent"),
+        *[F.xxhash64(*parts(n)).alias(f"_a_{i}") for i, n in enumerate(used)],
+        *[F.hash(*parts(n)).alias(f"_b_{i}") for i, n in enumerate(used)],
+        F.explode(F.array(*map(F.lit, masks)).cast("array<int>")).alias("_mask"),
+    ).where(F.col("_mask").bitwiseAND(F.col("_absent")) == 0)
+
+    def combined(prefix: str, zero: Column) -> Column:
+        out = zero
+        for i in range(len(used)):
+            out = out.bitwiseXOR(F.when(F.col("_mask").bitwiseAND(F.lit(1 << i)) != 0, F.col(f"{prefix}{i}")).otherwise(zero))
+        return out
+
+    return hashed.select(
+        id_col, combined("_a_", F.lit(0).cast("long")).alias("h1"), combined("_b_", F.lit(0)).alias("h2")
     )
-    order = np.argsort(f1, kind="stable")
-    keys1, keys2, w = f1[order], f2[order], np.array(wts, dtype=np.int64)[order]
-    if len(keys1) > 1 and (keys1[1:] == keys1[:-1]).any():
-        return None
-    run = kernels.weight_lookup(list(columns), id_col, [list(s) for s in sorted(sigs)], keys1, keys2, w)
-    schema = f"{id_col} long, pop long"
-    cols = [F.col(c).cast("double").alias(c) if c != id_col else F.col(c) for c in columns]
-    return rows.select(*cols).mapInPandas(run, schema)
 
 
 def popularity_scores(
@@ -301,26 +239,25 @@ def popularity_scores(
 ) -> DataFrame:
     """``(id, pop)`` for every row of ``rows`` (one per id), 0 for rows no query returns."""
     weights, fallback = text_weights(valid, max_alternatives)
-    weights = weights.persist(StorageLevel.MEMORY_AND_DISK)
-    if fallback.limit(1).count() == 0:
-        fast = _vectorised_scores(rows, weights, id_col, columns)
-        if fast is not None:
-            return fast
-    payload = text_fingerprints(
-        weights.select("signature", "clauses", "weight", F.lit(None).cast("long").alias("q_id")).unionByName(
-            fallback.select("signature", "clauses", F.lit(0).cast("long").alias("weight"), "q_id")
-        )
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    sigs, exact_ids = _signatures(payload)
-    payload = broadcast_if_small(payload.drop("signature"), _max_broadcast_rows(rows.sparkSession))
-    matched = row_fingerprints(rows, sigs, id_col, columns).join(payload, ["h1", "h2"])
-    total = F.coalesce(F.sum("weight"), F.lit(0))
-    if exact_ids:
-        total = total + F.count_distinct("q_id")
-    per_row = matched.groupBy(id_col).agg(total.cast("long").alias("pop"))
-    return rows.select(id_col).join(per_row, id_col, "left").select(
-        id_col, F.coalesce(F.col("pop"), F.lit(0)).cast("long").alias("pop")
+    # Kept in its short form, the table has a known size by the time the join is planned.
+    weights = text_fingerprints(weights).persist(StorageLevel.MEMORY_AND_DISK)
+    # Texts without clauses return every row: their weight is one number for all.
+    everywhere = weights.where("signature = ''").agg(F.sum("weight")).first()[0] or 0
+    matched = row_fingerprints(rows, _signatures(weights), id_col, columns).join(
+        weights.where("signature <> ''").drop("signature"), ["h1", "h2"]
     )
+    pop = rows.select(id_col).join(matched.groupBy(id_col).agg(F.sum("weight").alias("_weight")), id_col, "left")
+    total = F.coalesce(F.col("_weight"), F.lit(0)) + F.lit(everywhere)
+    if not fallback.isEmpty():
+        many = _matches(rows, fallback, id_col, columns).groupBy(id_col).agg(F.count_distinct("q_id").alias("_ids"))
+        pop, total = pop.join(many, id_col, "left"), total + F.coalesce(F.col("_ids"), F.lit(0))
+    return pop.select(id_col, total.cast("long").alias("pop"))
+
+
+def _matches(rows: DataFrame, texts: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
+    """``(id, q_id)`` for every text (``signature, clauses, q_id``) with clauses that a row matches, repeats included."""
+    keyed = text_fingerprints(texts).where("signature <> ''").drop("signature")
+    return row_fingerprints(rows, _signatures(texts), id_col, columns).join(keyed, ["h1", "h2"]).select(id_col, "q_id")
 
 
 def popularity(relation: DataFrame, log: DataFrame, id_col: str = ID, columns: Sequence[str] = QUERYABLE) -> DataFrame:
@@ -338,13 +275,15 @@ def scored(relation: DataFrame, log: DataFrame, id_col: str = ID, columns: Seque
 
 def hits_of(rows: DataFrame, valid: DataFrame, id_col: str = ID, columns: Sequence[str] = QUERYABLE) -> DataFrame:
     """Distinct ``(id, q_id)`` pairs between distinct ``rows`` and parsed valid lines."""
-    texts = text_fingerprints(query_texts(valid).select("signature", "clauses", "q_id")).persist(
-        StorageLevel.MEMORY_AND_DISK
+    texts = query_texts(valid).select("signature", "clauses", "q_id").persist(StorageLevel.MEMORY_AND_DISK)
+    # Texts without clauses return every row by definition.
+    everywhere = texts.where("signature = ''").select("q_id").distinct()
+    matched = _matches(rows, texts, id_col, columns).distinct()
+    if everywhere.isEmpty():
+        return matched
+    return matched.join(everywhere, "q_id", "left_anti").select(id_col, "q_id").unionByName(
+        rows.select(id_col).crossJoin(everywhere)  # each of these pairs is a row of the result
     )
-    sigs, _ = _signatures(texts)
-    texts = broadcast_if_small(texts.drop("signature"), _max_broadcast_rows(rows.sparkSession))
-    matched = row_fingerprints(rows, sigs, id_col, columns).join(texts, ["h1", "h2"])
-    return matched.select(id_col, "q_id").distinct()
 
 
 def hits(relation: DataFrame, log: DataFrame, id_col: str = ID, columns: Sequence[str] = QUERYABLE) -> DataFrame:
@@ -366,59 +305,12 @@ def answer(relation: DataFrame, conds: str, id_col: str = ID, columns: Sequence[
     by_lower = {c.lower(): c for c in columns}
     cond = F.lit(True)
     for clause in parsed["clauses"]:
-        cond = cond & (F.col(by_lower[clause["name"]]).cast("double") == F.lit(clause["value"]))
-    return distinct_rows(relation, id_col).where(cond)
-
-
-def _vectorised_counts(rows: DataFrame, texts: DataFrame, columns: Sequence[str]) -> DataFrame | None:
-    """Match counts per text by the Arrow-batched lookup, when the distinct clause sets are few enough.
-
-    The distinct clause sets (checked against ``rowvalue.broadcast.maxRows``) are
-    fingerprinted on the driver; tasks count their matching rows per set and the
-    per-task counts are summed.  Returns None when the sets are too many.
-    """
-    import numpy as np
-
-    from rowvalue.operators import kernels
-
-    spark = rows.sparkSession
-    limit = _max_broadcast_rows(spark)
-    sets = texts.select("clauses").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    if sets.limit(limit + 1).count() > limit:
-        return None
-    col_pos = {c.lower(): i for i, c in enumerate(columns)}
-    listed = [r["clauses"] for r in sets.collect()]
-    tid, cidx, vals, sigs = [], [], [], set()
-    for i, clauses in enumerate(listed):
-        sig = []
-        for c in clauses:
-            tid.append(i)
-            cidx.append(col_pos[c["name"]])
-            vals.append(float(c["value"]))
-            sig.append(col_pos[c["name"]])
-        sigs.add(tuple(sorted(set(sig))))
-    f1, f2 = kernels.set_fingerprints(
-        np.array(tid, dtype=np.int64), np.array(cidx, dtype=np.int64), np.array(vals, dtype=np.float64), len(listed)
-    )
-    order = np.argsort(f1, kind="stable")
-    keys1, keys2 = f1[order], f2[order]
-    if len(keys1) > 1 and (keys1[1:] == keys1[:-1]).any():
-        return None
-    run = kernels.set_counts(list(columns), [list(s) for s in sorted(sigs)], keys1, keys2)
-    cols = [F.col(c).cast("double").alias(c) for c in columns]
-    partial = rows.select(*cols).mapInPandas(run, "_k long, matched long")
-    per_key = partial.groupBy("_k").agg(F.sum("matched").alias("matched"))
-    # The clause sets are bounded by the limit above, so their index table is built from the driver's list.
-    index = spark.createDataFrame(
-        [(int(k), listed[int(i)]) for k, i in enumerate(order)],
-        T.StructType([T.StructField("_k", T.LongType()), T.StructField("clauses", C.CLAUSE_TYPE)]),
-    )
-    counted = index.join(per_key, "_k", "left").select(
-        "clauses", F.coalesce(F.col("matched"), F.lit(0)).cast("long").alias("matched")
-    )
-    return texts.join(counted, "clauses", "left").withColumn(
-        "matched", F.coalesce(F.col("matched"), F.lit(0)).cast("long")
-    )
+        column = F.col(by_lower[clause["name"]])
+        if by_lower[clause["name"]] == id_col:  # ids are compared as integers; a fraction equals none
+            cond = cond & (column == F.lit(clause["exact"]).cast("long"))
+        else:
+            cond = cond & (column == F.lit(clause["value"]))
+    return distinct_rows(relation.where(cond), id_col)  # copies are identical, so the filter can come first
 
 
 def text_match_counts(rows: DataFrame, texts: DataFrame, id_col: str = ID, columns: Sequence[str] = QUERYABLE) -> DataFrame:
@@ -427,15 +319,10 @@ def text_match_counts(rows: DataFrame, texts: DataFrame, id_col: str = ID, colum
     Rows are grouped by their fingerprint per signature, so the count is one
     aggregate over the exploded rows and never lists the matching rows.
     """
-    fast = _vectorised_counts(rows, texts, columns)
-    if fast is not None:
-        return fast
     fp = text_fingerprints(texts).persist(StorageLevel.MEMORY_AND_DISK)
-    sigs = sorted(r["signature"] for r in fp.select("signature").distinct().collect())
-    counts = row_fingerprints(rows, sigs, id_col, columns).groupBy("h1", "h2").agg(F.count("*").alias("matched"))
-    return fp.join(counts, ["h1", "h2"], "left").withColumn(
-        "matched", F.coalesce(F.col("matched"), F.lit(0)).cast("long")
-    ).drop("h1", "h2")
+    counts = row_fingerprints(rows, _signatures(fp), id_col, columns).groupBy("h1", "h2").agg(F.count("*").alias("_rows"))
+    found = F.when(F.col("signature") == EMPTY_SIGNATURE, F.lit(rows.count())).otherwise(F.coalesce("_rows", F.lit(0)))
+    return fp.join(counts, ["h1", "h2"], "left").withColumn("matched", found.cast("long")).drop("h1", "h2", "_rows")
 
 
 def query_match_counts(
@@ -450,13 +337,8 @@ def query_match_counts(
     terms = terms.withColumn("signature", C.signature(F.col("clauses")))
     counted = text_match_counts(rows, terms, id_col, columns)
     by_terms = counted.groupBy("q_id").agg(F.sum(F.col("sign") * F.col("matched")).cast("long").alias("matched"))
-    fb = text_fingerprints(fallback.select("q_id", "signature", "clauses")).persist(StorageLevel.MEMORY_AND_DISK)
-    sigs, _ = _signatures(fb.withColumn("q_id", F.col("q_id")))
-    if sigs:
-        hits_fb = row_fingerprints(rows, sigs, id_col, columns).join(fb.drop("signature"), ["h1", "h2"])
-        by_hits = hits_fb.select(id_col, "q_id").distinct().groupBy("q_id").agg(F.count("*").alias("matched"))
-        fb_ids = fb.select("q_id").distinct().join(by_hits, "q_id", "left").select(
-            "q_id", F.coalesce(F.col("matched"), F.lit(0)).cast("long").alias("matched")
-        )
-        by_terms = by_terms.unionByName(fb_ids)
+    if not fallback.isEmpty():
+        found = _matches(rows, fallback, id_col, columns).distinct().groupBy("q_id").agg(F.count("*").alias("matched"))
+        many = fallback.select("q_id").distinct().join(found, "q_id", "left")
+        by_terms = by_terms.unionByName(many.select("q_id", F.coalesce("matched", F.lit(0)).cast("long").alias("matched")))
     return by_terms

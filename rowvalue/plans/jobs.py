@@ -245,7 +245,7 @@ def ingest_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     valid = first.where("f.valid").select(
         "q_id", "issued_at", F.col("f.logged_at").alias("logged_at"), F.col("f.source").alias("source"),
-        F.col("f.clauses").alias("clauses"),
+        F.transform("f.clauses", lambda c: F.struct(c["name"], c["value"])).alias("clauses"),
     )
     files.write_table(W.bad_lines(log), output_path(spark, "ingest_workload/quarantine"))
     path = output_path(spark, "ingest_workload/workload")
@@ -396,7 +396,8 @@ def selection_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_selection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved rows whose stored popularity differs from today's, or whose row is gone."""
     sel = E.selection_files(_picked(spark, data_dir))
-    pop = popularity(spark, data_dir).withColumnRenamed("pop", "current_pop")
+    kept = read_tuples(spark, data_dir).join(sel.select(ID).distinct(), ID, "left_semi")
+    pop = W.popularity(kept, read_query_log(spark, data_dir)).withColumnRenamed("pop", "current_pop")
     joined = sel.select("file_name", ID, F.col("pop").alias("saved_pop")).join(pop, ID, "left")
     return joined.where(
         F.col("current_pop").isNull() | (F.col("current_pop") != F.col("saved_pop"))

@@ -26,7 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rowva
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf["spark.driver.memory"] = os.environ.get("ROWVALUE_DRIVER_MEMORY", "16g")
+    conf["spark.driver.memory"] = os.environ.get("ROWVALUE_DRIVER_MEMORY", "6g")
     for k, v in conf.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

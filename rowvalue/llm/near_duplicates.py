@@ -5,7 +5,7 @@ Two sets of sizes a and b with a Jaccard similarity of at least 3/4 differ in at
 set's size, and what a set holds in one range is one of its *parts*.  Every differing
 element spoils one part at most, so similar sets have a part in common, and they have one
 among the first (a + b) / 7 + 1 of each when both list their parts in the same order.
-These parts are the signatures.  Sizes are banded by powers of two; a set also signs the
+These parts are the signatures.  Sizes are banded by powers of four; a set also signs the
 next band if a similar set can lie there.
 
 The order puts parts that consist of very common shingles last, so that a passage which
@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,20 +45,13 @@ BLOCK = 4096
 #: Groups of a common signature are led by one set for each of so many shares, and these leaders by one.
 SHARES = 32
 
-MEMO_WORDS = 500_000
-#: Odd multiplier of the rolling hash.
+#: Text bytes whose words are hashed at once; every byte takes about 30 in memory.
+HASHED_BYTES = 1 << 20
+#: Words of 64 bits in the filter that finds the documents to compare; a bound on what is broadcast.
+FILTER_WORDS = 1 << 18
+#: Odd multipliers of the rolling hashes over words and over the bytes of a word.
 ORDER = np.uint64(0xD6E8FEB86659FD93)
-
-
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < MEMO_WORDS:
-            self[word] = value
-        return value
-
-
-word_hashes = WordHashes()
+BYTE_ORDER = 0x9E6C63D0876A9A75
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -68,15 +60,44 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) ^ (x >> np.uint64(32))
 
 
+def byte_values() -> np.ndarray:
+    """A random number for each byte: A to Z have those of a to z, and bytes that part words have 0."""
+    values = mixed(np.arange(1, 257, dtype=np.uint64))
+    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
+    values[[0x20, *range(0x09, 0x0E)]] = 0
+    return values
+
+
+BYTE_VALUES = byte_values()
+
+
+@lru_cache(maxsize=4)
+def powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the powers 1 to ``count``, modulo 2^64."""
+    return np.multiply.accumulate(np.full(count, base, np.uint64))
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, and the number of words in each text."""
+    values = BYTE_VALUES[np.frombuffer(b" ".join([*texts, b""]), np.uint8)]
+    is_word = values != 0
+    starts = np.flatnonzero(is_word & ~np.append(False, is_word[:-1]))
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    counts = np.diff(np.searchsorted(starts, ends), prepend=0)
+    if not len(starts):
+        return np.empty(0, np.uint64), counts
+    # A power for each place in the buffer; the inverse power of a word's start makes its hash free of its place.
+    room = 1 << max(len(values), HASHED_BYTES).bit_length()
+    values *= powers(BYTE_ORDER, room)[: len(values)]
+    return mixed(np.add.reduceat(values, starts) * powers(pow(BYTE_ORDER, -1, 1 << 64), room)[starts]), counts
+
+
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's word shingles; a shorter text is one shingle, one without words has none."""
-    # On bytes, only A to Z change case and only blank and 09 to 0D part words.
-    words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
-    sizes = [len(w) for w in words]
-    hashes = np.fromiter(map(word_hashes.__getitem__, chain.from_iterable(words)), np.uint64, sum(sizes))
+    hashes, sizes = word_hashes([(t or "").encode("utf-8", "replace") for t in texts])
     rolled = rolling(hashes, SHINGLE_WORDS) if len(hashes) >= SHINGLE_WORDS else hashes[:0]
     found, start = [], 0
-    for size in sizes:
+    for size in sizes.tolist():
         if size >= SHINGLE_WORDS:
             ordered = np.sort(rolled[start : start + size - SHINGLE_WORDS + 1])
             found.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
@@ -95,17 +116,18 @@ def rolling(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed(total)
 
 
-@lru_cache(maxsize=256)
-def known_shingles(text: str | None) -> np.ndarray:
-    """Shingles of a text that is compared many times in a row."""
-    return shingle_sets([text])[0]
-
-
 def set_id(elements: np.ndarray) -> int:
     """A signed 64-bit name of the whole set."""
     return int(np.uint64(xxhash.xxh3_64_intdigest(elements.tobytes())).astype(np.int64))
 
 
+@lru_cache(maxsize=256)
+def known_set(text: str | None) -> tuple[int, np.ndarray]:
+    """Id and shingles of a text that is compared many times in a row."""
+    elements = shingle_sets([text])[0]
+    return set_id(elements), elements
+
+
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return bool(shared) and 100 * shared >= LINKED * (len(a) + len(b) - shared)
@@ -118,7 +140,7 @@ def histogram(elements: np.ndarray) -> bytes:
 
 
 def histograms(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
 
 
 def most_different(a: int, b: int) -> int:
@@ -129,14 +151,14 @@ def most_different(a: int, b: int) -> int:
 def signatures(elements: np.ndarray, common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Signatures of a set and whether each is common, for its own size band and the next if linked sets can lie there."""
     size = len(elements)
-    band, largest = size.bit_length(), 100 * size // LINKED
+    largest = 100 * size // LINKED
     if len(common):
         at = np.minimum(np.searchsorted(common, elements), len(common) - 1)
         rare = common[at] != elements
     else:
         rare = np.ones(size, bool)
     scrambled = mixed(elements)
-    for level in range(band, largest.bit_length() + 1):
+    for level in sorted({n.bit_length() + n.bit_length() % 2 for n in (size, largest)}):
         partner = min(largest, (1 << level) - 1)
         wanted = most_different(size, partner) + 1
         bits = level - 1 if level > 7 else level + 3  # small sets get narrower ranges, mostly of one element
@@ -157,7 +179,7 @@ def _describe(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = []
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", HASHED_BYTES):
                 sets += shingle_sets(part.column("text").to_pylist())
             bins = [histogram(s) for s in sets]
             nothing = pa.nulls(len(sets), pa.int64())
@@ -182,7 +204,7 @@ def _sign(docs: DataFrame, common: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed: set[int] = set()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", HASHED_BYTES):
                 keys, shares, nodes = [], [], []
                 for elements in shingle_sets(part.column("text").to_pylist()):
                     node = set_id(elements)
@@ -229,23 +251,36 @@ def _lead(signed: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "signature long, share int, leader long, member long")
 
 
-def _texts(nodes: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node, text``: a document for each of the given set ids."""
-    chosen = nodes.join(sets.select("node", "chosen_id"), "node")
-    return written(docs.join(chosen.hint("shuffle_hash"), F.col("doc_id") == F.col("chosen_id")).select("node", "text"), "compared-texts")
+def _needed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with one of the ``ids``, and a few others, so that the other texts need not move.
+
+    The ids set bits in a table of at most ``FILTER_WORDS`` rows, which is broadcast.
+    """
+    def placed(df: DataFrame) -> DataFrame:
+        place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
+        return df.withColumn("place", place).withColumn("word", F.expr("place div 64")).withColumn("bit", F.expr("shiftleft(1L, cast(place % 64 as int))"))
+
+    words = placed(ids).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    found = placed(docs).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    return found.select("doc_id", "text")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of set ids whose documents are linked, by comparing whole texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text_b"):
-                both = zip(part.column("text_a").to_pylist(), part.column("text_b").to_pylist())
-                keep = pa.array([linked(known_shingles(x), known_shingles(y)) for x, y in both], pa.bool_())
-                yield part.select(["a", "b"]).filter(keep)
-
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                keep = []
+                for a, b, text_a, text_b in zip(*(part.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b"))):
+                    (id_a, set_a), (id_b, set_b) = known_set(text_a), known_set(text_b)
+                    keep.append((id_a, id_b) == (a, b) and linked(set_a, set_b))  # an id may have several texts
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    chosen = sets.select("node", "chosen_id")
+    placed = written(pairs.join(chosen.toDF("a", "doc_a"), "a").join(chosen.toDF("b", "doc_b"), "b"), "possible-pairs")
+    needed = _needed(docs, placed.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")))
+    both = placed.join(needed.toDF("doc_a", "text_a"), "doc_a").join(needed.toDF("doc_b", "text_b"), "doc_b")
     return written(both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "linked-sets")
 
 
@@ -267,7 +302,7 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def alike(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Whether sets with these histograms and sizes may be linked: their counts differ no more than linked sets do."""
     most = (100 - LINKED) * (size_a + size_b) // (100 + LINKED)
-    return (np.abs(size_a - size_b) <= most) & (np.abs(a - b).sum(-1) <= most)
+    return (np.abs(size_a - size_b) <= most) & ((np.maximum(a, b) - np.minimum(a, b)).sum(-1, dtype=np.int64) <= most)
 
 
 def _across(groups: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
@@ -275,34 +310,76 @@ def _across(groups: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
 
     Similar sets share many signatures, so most groups have the same members as another one and need no look.
     """
-    members = groups.select("signature", F.explode(F.array("leader", "member")).alias("node")).distinct()
-    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed_groups = members.groupBy("signature").agg(
-        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
-        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"),
-    ).where("low <> high and n > 2").groupBy("n", "members").agg(F.min("signature").alias("signature"))
+    def root_of(node: str) -> DataFrame:
+        return roots.toDF(node, f"{node}_root")
+
+    rooted = groups.join(root_of("leader"), "leader", "left").join(root_of("member"), "member", "left")
+    apart = F.coalesce("leader_root", "leader") != F.coalesce("member_root", "member")
+    unconnected = written(rooted.where(apart).select("signature").distinct(), "unconnected-groups")
+    members = (
+        groups.join(unconnected, "signature", "left_semi")
+        .select("signature", F.explode(F.array("leader", "member")).alias("node")).distinct()
+    )
+    several = members.groupBy("signature").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members")
+    ).where("n > 2").groupBy("n", "members").agg(F.min("signature").alias("signature"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     tiles = (
-        members.join(mixed_groups, "signature").join(sets.select("node", "size", "bins"), "node")
+        members.join(several, "signature").join(roots, "node", "left").join(sets.select("node", "size", "bins"), "node")
         .withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "root", "size", "bins")
+        .select(
+            "signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node",
+            F.coalesce("root", "node").alias("root"), "size", "bins",
+        )
     )
 
-    def run(table: pa.Table) -> pa.Table:
-        node, root, own, size = (table.column(c).to_numpy() for c in ("node", "root", "own", "size"))
-        bins = histograms(table.column("bins"))
-        low, high = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-        columns = np.flatnonzero(own == high)
-        found = [np.empty((0, 2), np.int64)]
-        for row in np.flatnonzero(own == low):
-            there = columns[(root[columns] != root[row])]
-            there = there[alike(bins[there], bins[row], size[there], size[row])]
-            found.append(np.column_stack([np.minimum(node[there], node[row]), np.maximum(node[there], node[row])]))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # rows of the tile that may go on in the next batch
+        for batch in batches:
+            if batch.num_rows:
+                rows = pa.Table.from_batches([*held, batch])
+                last = tile_starts(rows)[-1]
+                yield pairs_across(rows.slice(0, last))
+                held = rows.slice(last).to_batches()
+        if held:
+            yield pairs_across(pa.Table.from_batches(held))
+
+    keys = ("signature", "i", "j")
+    return tiles.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
+
 
-    return tiles.groupBy("signature", "i", "j").applyInArrow(run, "a long, b long").distinct()
+def tile_starts(rows: pa.Table) -> np.ndarray:
+    """Where each tile begins in rows that are ordered by tile."""
+    new = np.arange(rows.num_rows) == 0
+    for name in ("signature", "i", "j"):
+        key = rows.column(name).to_numpy()
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
+def pairs_across(rows: pa.Table) -> pa.RecordBatch:
+    """Pairs ``a, b`` of possibly linked sets of one tile that lie in different components.
+
+    Each pass compares every row with the one so many places below, for all tiles at once.
+    """
+    node, root, own, size, i, j = (rows.column(c).to_numpy() for c in ("node", "root", "own", "size", "i", "j"))
+    found = [np.empty((0, 2), np.int64)]
+    if len(node):
+        bins, starts = histograms(rows.column("bins")), tile_starts(rows)
+        ends = np.repeat(np.append(starts[1:], len(node)), np.diff(np.append(starts, len(node))))
+        upper = np.arange(len(node))
+        for below in range(1, len(node)):
+            upper = upper[upper + below < ends[upper]]
+            if not len(upper):
+                break
+            x, y = upper, upper + below
+            wanted = (root[x] != root[y]) & ((own[x] != own[y]) | (i[x] == j[x]))
+            x, y = x[wanted], y[wanted]
+            near = alike(bins[x], bins[y], size[x], size[y])
+            found.append(np.column_stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])])[near])
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -328,14 +405,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = shares.select("signature", F.lit(0).alias("share"), F.col("leader").alias("node")).distinct()
     groups = led.where("leader <> member").unionByName(written(_lead(leaders), "signature-groups"))
     pairs = groups.select(F.col("leader").alias("a"), F.col("member").alias("b")).distinct()
-    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, docs)
-    links = _verified(written(_possible(pairs, sets), "possible-pairs"), texts)
+    links = _verified(_possible(pairs, sets), sets, docs)
     roots = connected_components(links)
 
     rest = written(_across(groups, roots, sets).join(links, ["a", "b"], "left_anti"), "possible-pairs")
     if not rest.isEmpty():
-        more = _verified(rest, texts)
-        roots = connected_components(links.union(more))
+        roots = connected_components(links.union(_verified(rest, sets, docs)))
 
     placed = own.select("doc_id", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))

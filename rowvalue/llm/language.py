@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowvalue.llm.storage import slices, written
 
-#: Most texts in known languages to learn from, those whose hashed id comes first, and most languages.
-SAMPLE_ROWS, MOST_LANGUAGES = 20_000, 60
+#: Texts in known languages to learn from, those whose hashed id comes first: of all texts, and of each language at least.
+SAMPLE_ROWS, SAMPLE_EACH = 20_000, 1_000
 BINS = 1 << 16
 #: Sequences overlap, so one counts for a third; texts beyond this many say no more.
 OVERLAP, MOST_SEQUENCES = 3.0, 300
@@ -53,10 +53,13 @@ class TextModel:
 
 
 def fit_texts(texts: DataFrame, most: int = SAMPLE_ROWS) -> TextModel:
-    """Learn from ``doc_id, text, lang``; rows without text or language take no part."""
+    """Learn every language of ``doc_id, text, lang``; rows without text or language take no part."""
     known = texts.where("text is not null and lang is not null").select("doc_id", "lang", "text")
-    chosen = known.select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    names = [r.lang for r in chosen.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()]
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    ids = known.select("doc_id", "lang")
+    each = ids.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("place") <= SAMPLE_EACH)
+    chosen = written(ids.orderBy(*order).limit(most).union(each.drop("place")).distinct(), "language-sample")
+    names = [r.lang for r in chosen.select("lang").distinct().collect()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {}
@@ -68,11 +71,10 @@ def fit_texts(texts: DataFrame, most: int = SAMPLE_ROWS) -> TextModel:
         if counts:
             yield pa.RecordBatch.from_pydict({"lang": list(counts), "counts": [c.astype("<i8").tobytes() for c in counts.values()]})
 
-    sample = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").coalesce(16)
+    sample = known.join(F.broadcast(chosen), ["doc_id", "lang"]).coalesce(16)
     totals = {name: np.full(BINS, 0.5) for name in sorted(names)}
     for row in sample.select("lang", "text").mapInArrow(run, "lang string, counts binary").toLocalIterator():
-        if row.lang in totals:
-            totals[row.lang] += np.frombuffer(row.counts, "<i8")
+        totals[row.lang] += np.frombuffer(row.counts, "<i8")
     if not totals:
         return TextModel(["und"], np.zeros((BINS, 1), np.float32))
     weights = np.log(np.column_stack([c / c.sum() for c in totals.values()]))
@@ -126,8 +128,8 @@ def identify(pages: DataFrame, model: TextModel) -> DataFrame:
     def level(name: str, wider: list[Column] | list[float], table: DataFrame) -> DataFrame:
         """Shares of languages under each key, shrunk toward the wider level's."""
         n = sum((F.col(s) for s in shares), F.lit(0.0))
-        mix = [(F.col(s) + SMOOTHING * w) / (n + SMOOTHING) for s, w in zip(shares, wider)]
-        return table.select("*", F.array(*mix).alias(name)).drop(*shares)
+        mix = [(F.col(s) + SMOOTHING * w) / (F.col("pages") + SMOOTHING) for s, w in zip(shares, wider)]
+        return table.withColumn("pages", n).select("*", F.array(*mix).alias(name)).drop("pages", *shares)
 
     def witness(key: str) -> DataFrame:
         """How much likelier each value of ``key`` is in each language than on average, as logarithms."""

@@ -13,32 +13,53 @@ from rowvalue.llm import near_duplicates, quality_model, quality_rules, queries,
 from rowvalue.llm.storage import written
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``rejected``; rows without an id stay."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that no two rows share: the id, or a written number if ids are missing or repeated."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("row_key", F.col("doc_id"))
+    return written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def by_key(rows: DataFrame) -> DataFrame:
+    """Keyed rows under their key instead of their id."""
+    return rows.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of keyed ``rows`` but for those whose key is a ``doc_id`` of ``rejected``."""
+    keys = rejected.select(F.col("doc_id").alias("rejected_key"))
+    return rows.join(keys, rows["row_key"] == keys["rejected_key"], "left_anti").drop("row_key")
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the classifier, corrected by their site, judges poor."""
-    judged = quality_model.judge(docs, queries.quality_model_for(spark, data_dir))
-    return without(docs, judged.where(~F.col("kept")))
+    rows = keyed(docs)
+    judged = quality_model.judge(by_key(rows), queries.quality_model_for(spark, data_dir))
+    return without(rows, judged.where(~F.col("kept")))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the weighted rules reject."""
-    return without(docs, quality_rules.judge(docs).where(~F.col("kept")))
+    rows = keyed(docs)
+    return without(rows, quality_rules.judge(by_key(rows)).where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates.near_duplicates(docs)
-    return without(docs, groups.where("doc_id <> component_id"))
+    """Keep one row of each group of near copies, that with the smallest id; a missing id comes last."""
+    rows = keyed(docs)
+    groups = written(near_duplicates.near_duplicates(by_key(rows)).select("doc_id", "component_id"), "near-copies")
+    ids = rows.select(F.col("row_key").alias("doc_id"), F.col("doc_id").alias("own_id"))
+    order = F.struct(F.col("own_id").isNull(), "own_id", "doc_id")
+    first = groups.join(ids, "doc_id").groupBy("component_id").agg(F.min_by("doc_id", order).alias("doc_id"))
+    return without(rows, groups.join(first.select("doc_id"), "doc_id", "left_anti"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets by a mark; no document goes."""
-    return secrets.redact(docs)
+    rows = keyed(docs)
+    cleaned = secrets.redact(rows.withColumnsRenamed({"doc_id": "own_id", "row_key": "doc_id"}))
+    return cleaned.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

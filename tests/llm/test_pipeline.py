@@ -15,3 +15,17 @@ def test_stages_keep_columns_and_shrink(spark, odd_dir):
         before = after
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd_dir)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_repeated_rows_and_missing_ids(spark, odd_dir):
+    # Made-up documents and credentials: near copies with repeated and missing ids, and junk without an id.
+    text = " ".join(f"word{i} stands here" for i in range(60))
+    rows = [(1, text), (1, text), (2, text + " too"), (None, text), (None, "# $ % " * 40), (None, "DB_PASSWORD=hunter2"), (3, "another text"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "site.example/a", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+
+    def left(stage):
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, odd_dir).collect()), key=str)
+
+    assert left(corpus_pipeline.drop_near_duplicates) == sorted([rows[0], *rows[4:]], key=str)
+    assert left(corpus_pipeline.redact_secrets) == sorted([*rows[:5], (None, "DB_PASSWORD=[secret]"), *rows[6:]], key=str)
+    assert rows[4] not in left(corpus_pipeline.apply_quality_rules)

@@ -80,6 +80,15 @@ def matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
+def without_repeats(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of id and vector once."""
+    names, which = np.unique(ids, return_inverse=True)
+    if len(names) == len(ids):
+        return ids, vectors
+    first = np.unique(np.column_stack([which, vectors]), axis=0, return_index=True)[1]
+    return ids[first], vectors[first]
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the highest integer inner product for each query: ``query_id, rank, vec_id, score``.
 
@@ -105,7 +114,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         width = max([0, *(t.column("v").combine_chunks().value_lengths().to_numpy().max(initial=0) for t in (left, right) if t.num_rows)])
-        sides = [(t.column("vec_id").to_numpy(), matrix(t.column("v"), width)) for t in (left, right)] if left.num_rows and right.num_rows else None
+        # All copies of a row are in the same block; left in, they would take up places among its best.
+        sides = [without_repeats(t.column("vec_id").to_numpy(), matrix(t.column("v"), width)) for t in (left, right)] if left.num_rows and right.num_rows else None
         found = best_in_block(*sides[0], *sides[1], k) if sides else [np.empty(0, np.int64)] * 3
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), found)})
 

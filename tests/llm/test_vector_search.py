@@ -38,3 +38,10 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in vector_search.top_products(few, few.where("vec_id = 0")).collect()] == [(0, 1, 1, 256 * 512)]
     assert vector_search.top_products(few.where("false"), few).count() == 0
     assert vector_search.top_products(few, few.where("false")).count() == 0
+
+
+def test_repeated_rows_take_one_place(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(12)]
+    frame = spark.createDataFrame(rows + [rows[11]] * 6 + [rows[9]] * 3, "vec_id long, embedding array<double>")
+    got = {tuple(r) for r in vector_search.top_products(frame, frame.where("vec_id in (1, 11)")).collect()}
+    assert got == brute_force(rows, [1, 11], 5)

@@ -29,6 +29,9 @@ MEASURES = {
     "n_plain_words": "regexp_count(text, '(?<![^ \\\\x09-\\\\x0D])\\\\p{L}++[.,]?+(?![^ \\\\x09-\\\\x0D])')",
 }
 
+#: What brings equal three-word windows together, starting at word i; no count depends on how well it tells others apart.
+WINDOW_HASH = "xxhash64(words[int(i)], words[int(i) + 1], words[int(i) + 2])"
+
 #: Name: (SQL of "poor", SQL of "fine"); where neither holds, the rule abstains.  Rules that look for one
 #: defect have no opinion on texts without it.
 RULES = {
@@ -52,8 +55,15 @@ def measured(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the measures of every whole text; a null text has no words.
 
     ``n_repeat_words`` counts the words inside three-word windows that occur more than once.  Each window's
-    hash shares a 64-bit key with its position; after sorting, equal windows are neighbours.
+    hash shares a 64-bit key with its position; after sorting, windows with equal hashes are neighbours.  These
+    few are sorted again by their words, so that only equal windows count.
     """
+    def beside_equal(items: str, same: str, place: str) -> str:
+        """SQL of the places of all ``items`` that are the same as a neighbour; ``place`` is of an item ``x``."""
+        pairs = f"slice({items}, 1, size({items}) - 1), slice({items}, 2, size({items}) - 1)"
+        each = [f"array_compact(zip_with({pairs}, (a, b) -> if({same}, {place.replace('x', side)}, null)))" for side in "ab"]
+        return f"if(size({items}) < 2, cast(array() as array<bigint>), array_union({', '.join(each)}))"
+
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     words = text.select(
         "doc_id",
@@ -72,17 +82,18 @@ def measured(docs: DataFrame) -> DataFrame:
         F.expr("length(bin(size(words)))").alias("bits"),
     )
     kept += ["n_words", "n_lines", "n_dup_lines", "n_distinct_words", "bits"]
-    keyed = counted.select(*kept, F.expr("""
+    keyed = counted.select(*kept, "words", F.expr(f"""
         sort_array(if(n_words < 3, cast(array() as array<bigint>), transform(
             sequence(0L, n_words - 3),
-            i -> shiftleft(xxhash64(words[int(i)], words[int(i) + 1], words[int(i) + 2]), bits) | i)))
+            i -> shiftleft({WINDOW_HASH}, bits) | i)))
     """).alias("keys"))
     same = "shiftrightunsigned(a, bits) = shiftrightunsigned(b, bits)"
-    twice = keyed.select(*kept, F.expr(f"""
-        if(size(keys) < 2, cast(array() as array<bigint>), array_union(
-            array_compact(zip_with(slice(keys, 1, size(keys) - 1), slice(keys, 2, size(keys) - 1), (a, b) -> if({same}, a & (shiftleft(1L, bits) - 1), null))),
-            array_compact(zip_with(slice(keys, 1, size(keys) - 1), slice(keys, 2, size(keys) - 1), (a, b) -> if({same}, b & (shiftleft(1L, bits) - 1), null)))))
-    """).alias("found"))
+    alike = keyed.select(*kept, "words", F.expr(beside_equal("keys", same, "x & (shiftleft(1L, bits) - 1)")).alias("alike"))
+    windows = alike.select(*kept, F.expr("""
+        sort_array(transform(alike, i -> struct(words[int(i)] as first, words[int(i) + 1] as second, words[int(i) + 2] as third, i as place)))
+    """).alias("windows"))
+    equal = "a.first = b.first and a.second = b.second and a.third = b.third"
+    twice = windows.select(*kept, F.expr(beside_equal("windows", equal, "x.place")).alias("found"))
     places = twice.select(*kept, F.sort_array("found").alias("found"))
     covered = F.expr("""
         if(size(found) = 0, 0L, 3L + aggregate(

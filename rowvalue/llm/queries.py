@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowvalue.llm import (
-    bpe, language, near_duplicates, packing, quality_model, quality_rules, secrets, token_counts, toxicity, vector_search,
+    bpe, language, merkle, near_duplicates, packing, periodic_runs, quality_model, quality_rules, secrets, token_counts,
+    toxicity, vector_search,
 )
 from rowvalue.sources.tables import table_path
 
@@ -103,3 +104,25 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     counted = token_counts.count_tokens(docs, tokenizer_path("byte_bpe_50k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of every document, its longest run, and digests of all runs and of the text said once."""
+    found = periodic_runs.periodic_runs(docs)
+    rank = F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r["length"].alias("words")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = found.withColumn("longest", F.array_min(rank)).withColumn("lines", F.transform(lines, lambda x: F.concat(x, F.lit("\n"))))
+    return longest.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", F.col("longest.words").alias("length"), "longest.period",
+        F.expr("1000 * longest.words div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def proof_digests(docs: DataFrame, received_text: str) -> DataFrame:
+    """Every document's place in the manifest, with a digest of its proof, and whether the text as received still fits."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    proved = merkle.prove_rows(docs, fields, "source", "doc_id", {"text": received_text})
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"), "folded_root", "verified"
+    )

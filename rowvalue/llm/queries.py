@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowvalue.llm import (
-    bpe, language, merkle, near_duplicates, packing, periodic_runs, quality_model, quality_rules, secrets, token_counts,
-    toxicity, vector_search,
+    bpe, context_tree, language, merkle, near_duplicates, packing, periodic_runs, quality_model, quality_rules,
+    secrets, token_counts, toxicity, vector_search,
 )
 from rowvalue.sources.tables import table_path
 
@@ -126,3 +126,10 @@ def proof_digests(docs: DataFrame, received_text: str) -> DataFrame:
     return proved.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"), "folded_root", "verified"
     )
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a language model; a seventh of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = context_tree.score_texts(read(spark, data_dir, "documents"), F.coalesce(~held_out, F.lit(True)), F.col("lang"))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowvalue.operators import kernels
+from rowvalue.session import work_table
 from rowvalue.sources.tables import FEATURES, ID
 
 # Rows per block of the exact pair kernels; a task holds two blocks.
@@ -65,8 +66,8 @@ def euclidean_sums(
     every (candidate block, population block) pair is one cogroup task.
     """
     cols = list(cols)
-    cand = _detached(candidates.select(*cols).distinct()).persist(StorageLevel.MEMORY_AND_DISK)
-    pop = _detached(counts.select(*cols, "cnt")).persist(StorageLevel.MEMORY_AND_DISK)
+    cand = work_table(candidates.select(*cols).distinct(), "candidate-vectors")
+    pop = work_table(counts.select(*cols, "cnt"), "population-vectors")
     nc, npop = cand.count(), pop.count()
     cb, pb = _blocks(nc, block_rows), _blocks(npop, block_rows)
     vec_hash = F.xxhash64(*cols)
@@ -173,6 +174,19 @@ def mean_bounds(rows: DataFrame, id_col: str = ID, cols: Sequence[str] = FEATURE
     )
 
 
+def grid_cell(population: DataFrame, cols: Sequence[str], bins: int, tail: float) -> Column:
+    """The grid cell of a row: for each feature, how many of its approximate quantiles lie below the value.
+
+    The extreme ``tail`` of each side has cells of its own, so rare far-out values do not widen the rest.  There are
+    at most (bins + 2)^d cells.
+    """
+    probs = [tail] + [i / bins for i in range(1, bins)] + [1.0 - tail]
+    parts = []
+    for c, edges in zip(cols, population.approxQuantile(list(cols), probs, 0.0005)):
+        parts.append(sum((F.when(F.col(c) > F.lit(float(cut)), 1).otherwise(0) for cut in sorted(set(edges))), F.lit(0)))
+    return F.concat_ws(":", *[p.cast("string") for p in parts])
+
+
 def grid_bounds(
     rows: DataFrame,
     id_col: str = ID,
@@ -182,8 +196,7 @@ def grid_bounds(
 ) -> DataFrame:
     """Tighter bounds on each population row's Euclidean dissimilarity from a grid of cells.
 
-    Each feature is cut at approximate quantiles (with the extreme ``tail`` of each
-    side in cells of its own, so rare far-out values do not widen the rest), the
+    Each feature is cut at approximate quantiles (:func:`grid_cell`), the
     population is summarised per cell (count, centroid, mean radius and mean
     squared radius), and the mean distance to each cell's rows is bounded from
     both sides.  The number of cells is at most (bins + 2)^d, a bound fixed by the
@@ -191,17 +204,8 @@ def grid_bounds(
     for population rows; null when all population rows share one vector.
     """
     cols = list(cols)
-    population = rows.where(complete(rows, cols)).select(id_col, *cols).persist(StorageLevel.MEMORY_AND_DISK)
-    probs = [tail] + [i / bins for i in range(1, bins)] + [1.0 - tail]
-    edges = population.approxQuantile(cols, probs, 0.0005)
-    cell_parts = []
-    for c, e in zip(cols, edges):
-        cuts = sorted(set(e))
-        idx = F.lit(0)
-        for cut in cuts:
-            idx = idx + F.when(F.col(c) > F.lit(float(cut)), 1).otherwise(0)
-        cell_parts.append(idx)
-    cell = F.concat_ws(":", *[p.cast("string") for p in cell_parts])
+    population = work_table(rows.where(complete(rows, cols)).select(id_col, *cols), "population")
+    cell = grid_cell(population, cols, bins, tail)
     tagged = population.withColumn("_cell", cell)
     cents = tagged.groupBy("_cell").agg(F.count("*").alias("_n"), *[F.avg(c).alias(f"_m_{c}") for c in cols])
     radius2 = sum(((F.col(c) - F.col(f"_m_{c}")) ** 2 for c in cols), F.lit(0.0))
@@ -253,13 +257,16 @@ def importance_top(
     be ranked by :func:`rowvalue.operators.selection.top_by_score`.
     """
     cols = list(cols)
-    rows = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = work_table(scored, "scored-rows")
     if population is None:
         population = rows.where(complete(rows, cols))
     bounds = (grid_bounds if use_grid else mean_bounds)(population, id_col, cols)
-    b = rows.join(bounds, id_col, "left").withColumns(
-        {"_lo": F.col("pop") * F.col("lower"), "_hi": F.col("pop") * F.col("upper")}
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    b = work_table(
+        rows.join(bounds, id_col, "left").withColumns(
+            {"_lo": F.col("pop") * F.col("lower"), "_hi": F.col("pop") * F.col("upper")}
+        ),
+        "importance-bounds",
+    )
     lows = b.where(F.col("_lo").isNotNull()).orderBy(F.col("_lo").desc()).limit(t).agg(
         F.count("*").alias("k"), F.min("_lo").alias("tau")
     ).first()
@@ -268,7 +275,7 @@ def importance_top(
     else:
         tau = float(lows["tau"]) * (1 - 1e-9) - 1e-6
         keep = F.col("_hi").isNull() | (F.col("_hi") * (1 + 1e-9) >= F.lit(tau))
-    cand = b.where(keep).drop("_lo", "_hi", "lower", "upper").persist(StorageLevel.MEMORY_AND_DISK)
+    cand = b.where(keep).drop("_lo", "_hi", "lower", "upper")
     counts = vector_counts(population, cols)
     sums = _detached(euclidean_sums(cand.where(complete(cand, cols)).select(*cols), counts, cols, block_rows))
     out = cand.join(sums, cols, "left").withColumn(

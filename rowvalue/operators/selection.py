@@ -8,14 +8,21 @@ ascending id so selections are reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowvalue.operators.distance import grid_cell
+from rowvalue.session import work_table
 from rowvalue.sources.tables import ID
 
 # Scores are compared after rounding to this many decimals, so that the order
 # does not depend on the summation order of floating-point sums.
 SCORE_DECIMALS = 6
+# A greedy pass also opens cells whose bound is at least this share of the best gain.
+AHEAD = 0.7
 
 
 def rank_key(score: str) -> Column:
@@ -50,80 +57,122 @@ def centroid_scores(scored: DataFrame, cols, id_col: str = ID) -> DataFrame:
     return scored.withColumn("score", F.when(complete, F.col("pop") * F.sqrt(d2)))
 
 
-def greedy_selection(scored: DataFrame, t: int, cols, id_col: str = ID, pool: int = 2048) -> list[tuple]:
-    """Greedy selection: each round adds the row maximising ``pop × distance to the centre of the picks``.
+class CellIndex:
+    """Candidates in grid cells, fetched cell by cell in the order of their popularity.
 
-    Exact, with few passes over the data.  A pass at centre c0 keeps on the
-    driver the ``pool`` unpicked rows with the largest ``pop × (|t - c0| + s)``
-    for a slack s.  While the centre c of later rounds stays within s of c0, a
-    row outside the pool has gain at most B (the best key left outside), by
-    the triangle inequality; beyond s the bound grows by P (the largest pop)
-    per unit of distance.  Rounds are decided inside the pool while its best
-    gain clears the bound; then a new pass starts with twice the slack used.
-    A pass whose pool decides nothing, as with more ties than it holds, picks
-    the exact best row of all candidates, so every pass adds at least one row.
-    Returns ``[(id, pick, pop, gain)]`` for at most ``t`` rounds, ties by id.
+    The driver holds each cell's bounding box and the highest popularity not fetched yet, which bound the gain of
+    everything else in the cell.  The number of cells is limited by the grid, that of fetched rows by the bounds.
     """
-    import numpy as np
 
+    def __init__(self, candidates: DataFrame, cols: Sequence[str], id_col: str):
+        self.cols, self.id_col = list(cols), id_col
+        cell = grid_cell(candidates, self.cols, bins=4, tail=0.001)
+        self.rows = work_table(candidates.withColumn("_cell", cell), "greedy-cells")
+        found = self.rows.groupBy("_cell").agg(
+            F.max("pop").alias("pop"), *[F.min(c).alias(f"_lo_{c}") for c in self.cols], *[F.max(c).alias(f"_hi_{c}") for c in self.cols]
+        ).collect()
+        self.cells = [r["_cell"] for r in found]
+        self.low = np.array([[r[f"_lo_{c}"] for c in self.cols] for r in found], dtype=float)
+        self.high = np.array([[r[f"_hi_{c}"] for c in self.cols] for r in found], dtype=float)
+        self.next_pop = np.array([r["pop"] for r in found], dtype=float)
+        self.after = [(int(r["pop"]) + 1, 0) for r in found]
+        self.wanted = np.full(len(found), 32)
+        self.ids, self.pops = np.empty(0, dtype=np.int64), np.empty(0)
+        self.vectors, self.free = np.empty((0, len(self.cols))), np.empty(0, dtype=bool)
+
+    def bounds(self, centre: np.ndarray) -> np.ndarray:
+        """For each cell, a gain that none of its unfetched rows exceeds; -inf for a cell without any."""
+        far = np.maximum(np.abs(self.low - centre), np.abs(self.high - centre))
+        return np.where(self.next_pop >= 0, np.abs(self.next_pop) * np.sqrt((far**2).sum(axis=1)), -np.inf)
+
+    def fetch(self, chosen: np.ndarray) -> None:
+        """Fetch the next most popular rows of some cells; each time a cell is chosen again, four times as many."""
+        spark = self.rows.sparkSession
+        places = {self.cells[i]: i for i in chosen.tolist()}
+        cursors = [(c, *self.after[i], int(self.wanted[i])) for c, i in places.items()]
+        cursor = spark.createDataFrame(cursors, "_cell string, _pop long, _id long, _wanted int")
+        beyond = (F.col("pop") < F.col("_pop")) | ((F.col("pop") == F.col("_pop")) & (F.col(self.id_col) > F.col("_id")))
+        place = F.row_number().over(Window.partitionBy("_cell").orderBy(F.col("pop").desc(), self.id_col))
+        most = int(self.wanted[chosen].max()) + 1
+        ranked = self.rows.join(F.broadcast(cursor), "_cell").where(beyond).withColumn("_place", place).where(F.col("_place") <= most)
+        got = ranked.where(F.col("_place") <= F.col("_wanted") + 1).orderBy("_cell", "_place").collect()
+        self.next_pop[chosen] = -1
+        rows = []
+        for r in got:
+            i = places[r["_cell"]]
+            if r["_place"] > r["_wanted"]:  # not taken yet: it only bounds what is left
+                self.next_pop[i] = r["pop"]
+            else:
+                rows.append(r)
+                self.after[i] = (r["pop"], r[self.id_col])
+        self.wanted[chosen] *= 4
+        self.ids = np.concatenate([self.ids, np.array([r[self.id_col] for r in rows], dtype=np.int64)])
+        self.pops = np.concatenate([self.pops, np.array([r["pop"] for r in rows], dtype=float)])
+        self.vectors = np.concatenate([self.vectors, np.array([[r[c] for c in self.cols] for r in rows], dtype=float).reshape(-1, len(self.cols))])
+        self.free = np.concatenate([self.free, np.ones(len(rows), dtype=bool)])
+
+
+def greedy_selection(scored: DataFrame, t: int, cols: Sequence[str], id_col: str = ID, open_cells: int = 256) -> list[tuple]:
+    """Greedy selection: each round adds the row maximising ``pop × distance to the centre of the picks``.
+
+    Exact, with few passes over the data.  Rows lie in the cells of a grid (:class:`CellIndex`).  A round is decided
+    among the fetched rows once no cell's bound reaches their best gain; until then the cells with the highest bounds
+    are opened, up to ``open_cells`` in one pass, along with those that later rounds are likely to need.  Of rows alike in vector and popularity only the ``t`` with the
+    smallest ids can be picked, so no cell holds more copies than that.
+
+    Returns ``[(id, pick, pop, gain)]`` for at most ``t`` rounds; gains are compared after rounding, ties go to the
+    smaller id.  The first pick is the most popular row and has no gain.  Rows with a missing feature take no part.
+    """
     cols = list(cols)
     complete = F.lit(True)
     for c in cols:
         complete = complete & F.col(c).isNotNull()
-    cand = scored.where(complete).select(id_col, "pop", *cols).persist()
-    first = cand.orderBy(F.col("pop").desc(), F.col(id_col).asc()).limit(1).collect()
+    copy = F.row_number().over(Window.partitionBy("pop", *cols).orderBy(id_col))
+    usable = scored.where(complete).select(id_col, F.col("pop").cast("long").alias("pop"), *cols)
+    candidates = work_table(usable.withColumn("_copy", copy).where(F.col("_copy") <= max(t, 1)).drop("_copy"), "greedy-candidates")
+    first = candidates.orderBy(F.col("pop").desc(), F.col(id_col).asc()).limit(1).collect()
     if not first or t <= 0:
         return []
-    max_pop = float(cand.agg(F.max("pop")).first()[0] or 0)
     picks = [(first[0][id_col], 1, int(first[0]["pop"]), None)]
-    picked = {first[0][id_col]}
     total = np.array([float(first[0][c]) for c in cols])
-    spark = scored.sparkSession
-    slack = 0.0
+    index = CellIndex(candidates, cols, id_col)
     while len(picks) < t:
-        centre0 = total / len(picks)
-        ids = spark.createDataFrame([(i,) for i in picked], f"{id_col} long")
-        rest = cand.join(F.broadcast(ids), id_col, "left_anti")
-        d0 = F.sqrt(sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre0)), F.lit(0.0)))
-        key = F.col("pop") * (d0 + F.lit(slack))
-        best = rest.withColumn("_k", key).orderBy(F.col("_k").desc()).limit(pool + 1).collect()
-        if not best:
-            break
-        inside = best[:pool]
-        outside = best[pool]["_k"] if len(best) > pool else None
-        vecs = np.array([[float(r[c]) for c in cols] for r in inside])
-        pops = np.array([float(r["pop"]) for r in inside])
-        rid = np.array([r[id_col] for r in inside])
-        alive = np.ones(len(inside), dtype=bool)
-        shift, before = 0.0, len(picks)
-        while len(picks) < t and alive.any():
-            centre = total / len(picks)
-            gain = pops * np.sqrt(((vecs - centre) ** 2).sum(axis=1))
-            rounded = np.where(alive, np.round(gain, 6), -np.inf)
-            top = rounded.max()
-            ties = np.flatnonzero(rounded == top)
-            winner = int(ties[np.argmin(rid[ties])])
-            if outside is not None:
-                shift = float(np.sqrt(((centre - centre0) ** 2).sum()))
-                bound = outside + max_pop * max(0.0, shift - slack)
-                if not top > bound + 1e-6:
-                    break
-            picks.append((int(rid[winner]), len(picks) + 1, int(pops[winner]), float(gain[winner])))
-            picked.add(int(rid[winner]))
-            alive[winner] = False
-            total = total + vecs[winner]
-        if len(picks) == before:
-            gain_now = F.col("pop") * d0
-            ranked = rest.withColumn("_gain", gain_now).orderBy(F.round("_gain", 6).desc(), F.col(id_col).asc())
-            # Without any gain left to win and without popularity to create some, the rest follows by id.
-            idle = max((r["pop"] for r in best), default=0) == 0 and rest.where("pop > 0").isEmpty()
-            for r in ranked.limit(t - len(picks) if idle else 1).collect():
-                picks.append((int(r[id_col]), len(picks) + 1, int(r["pop"]), float(r["_gain"])))
-                picked.add(int(r[id_col]))
-                total = total + np.array([float(r[c]) for c in cols])
+        centre = total / len(picks)
+        gains = index.pops * np.sqrt(((index.vectors - centre) ** 2).sum(axis=1))
+        rounded = np.where(index.free, np.round(gains, SCORE_DECIMALS), -np.inf)
+        best = rounded.max(initial=-np.inf)
+        bounds = index.bounds(centre)
+        if max(best, bounds.max()) <= 0:
+            return picks + _without_gain(candidates, picks, t, id_col, cols)
+        if best <= 0 or bounds.max() >= best - 10.0**-SCORE_DECIMALS:
+            reach = np.flatnonzero(bounds >= max(AHEAD * best, 0))
+            index.fetch(reach[np.argsort(-bounds[reach], kind="stable")][:open_cells])
+            index.free &= ~np.isin(index.ids, [p[0] for p in picks])
             continue
-        if outside is None and not alive.any():
-            break
-        slack = max(2.0 * shift, 1e-3)
-    cand.unpersist()
+        ties = np.flatnonzero(rounded == best)
+        winner = ties[np.argmin(index.ids[ties])]
+        picks.append((int(index.ids[winner]), len(picks) + 1, int(index.pops[winner]), float(gains[winner])))
+        index.free[winner] = False
+        total = total + index.vectors[winner]
     return picks
+
+
+def _without_gain(candidates: DataFrame, picks: list[tuple], t: int, id_col: str, cols: Sequence[str]) -> list[tuple]:
+    """The remaining picks when no row gains anything: by id.
+
+    That is so when all remaining rows are unpopular or equal the centre.  Only unpopular rows can move the centre,
+    and rows that would gain by it are popular, so these are decided one pick at a time.
+    """
+    spark, more = candidates.sparkSession, []
+    while len(picks) + len(more) < t:
+        taken = spark.createDataFrame([(p[0],) for p in picks + more], f"{id_col} long")
+        rest = candidates.join(F.broadcast(taken), id_col, "left_anti")
+        centre = candidates.join(F.broadcast(taken), id_col, "left_semi").agg(*[F.avg(c).alias(c) for c in cols]).first()
+        gain = F.col("pop") * F.sqrt(sum(((F.col(c) - F.lit(centre[c])) ** 2 for c in cols), F.lit(0.0)))
+        idle = rest.where("pop > 0").isEmpty()
+        best = rest.withColumn("_gain", gain).orderBy(F.round("_gain", SCORE_DECIMALS).desc(), F.col(id_col).asc())
+        found = best.limit(t - len(picks) - len(more) if idle else 1).collect()
+        if not found:
+            break
+        more += [(r[id_col], len(picks) + len(more) + k, int(r["pop"]), float(r["_gain"])) for k, r in enumerate(found, 1)]
+    return more

@@ -26,7 +26,7 @@ from rowvalue.operators import runlog as RL
 from rowvalue.operators import features as Fe
 from rowvalue.operators import selection as S
 from rowvalue.operators import workload as W
-from rowvalue.session import output_path
+from rowvalue.session import output_path, work_table
 from rowvalue.sources import files
 from rowvalue.sources.tables import FEATURES, ID, read_picked_rows, read_query_log, read_run_log, read_tuples
 
@@ -522,7 +522,7 @@ def phase_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _rows(spark, data_dir).select(ID, *FEATURES)
     pop = W.popularity_scores(rows, W.valid_lines(_log(spark, data_dir)))
-    return rows.join(pop, ID)
+    return work_table(rows.join(pop, ID), "scored-rows")
 
 
 def select_by_centroid(spark: SparkSession, data_dir: str, t: int = BUDGET) -> DataFrame:
@@ -536,7 +536,7 @@ GREEDY_SCHEMA = "row_id long, pick int, pop long, gain double"
 
 def select_greedy(spark: SparkSession, data_dir: str, t: int = BUDGET) -> DataFrame:
     """Greedy selection: each pick maximises pop × distance to the centre of the rows picked before it."""
-    scored = _scored(spark, data_dir).persist()
+    scored = _scored(spark, data_dir)
     picks = S.greedy_selection(scored, t, FEATURES)
     return spark.createDataFrame(picks, GREEDY_SCHEMA)
 
@@ -546,8 +546,8 @@ SWEEP_BUDGETS = (100, 500, 1000)
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both selection methods at several budgets, each evaluated against the popularity selection of its budget."""
-    scored = _scored(spark, data_dir).persist()
-    ranked = D.importance_top(scored, max(SWEEP_BUDGETS)).persist()
+    scored = _scored(spark, data_dir)
+    ranked = work_table(D.importance_top(scored, max(SWEEP_BUDGETS)), "ranked-rows")
     parts = []
     for t in SWEEP_BUDGETS:
         parts.append(S.top_by_pop(scored, t).select(F.lit("popularity").alias("method"), F.lit(t).alias("T"), ID, *FEATURES, "pop"))
@@ -559,7 +559,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     sel = parts[0]
     for p in parts[1:]:
         sel = sel.unionByName(p)
-    sel = sel.withColumn("label", F.concat_ws(":", "method", F.col("T").cast("string"))).persist()
+    sel = work_table(sel.withColumn("label", F.concat_ws(":", "method", F.col("T").cast("string"))), "selections")
     base = sel.where(F.col("method") == "popularity").select("T", ID)
     stats = sel.groupBy("label", "method", "T").agg(F.count("*").alias("rows"), F.avg("pop").alias("imp_mean"))
     div = D.group_euclidean_diversity(sel.select("label", ID, *FEATURES), "label")

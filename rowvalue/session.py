@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on when they build their own session.  Adaptive execution
 # re-plans joins at run time (broadcast conversion, skew splitting, partition
@@ -60,3 +61,14 @@ def output_path(spark: SparkSession, name: str) -> str:
     """Where a named job writes its tables: ``rowvalue.output.dir`` or the shared folder."""
     base = spark.conf.get("rowvalue.output.dir", None) or os.path.join(shared_dir(spark), "rowvalue-output")
     return os.path.join(base, name)
+
+
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written once to the shared folder and read back.
+
+    For frames that several later steps start from.  Unlike a cached frame, a written one survives lost executors,
+    takes no memory, and keeps the plans of later steps short.
+    """
+    path = os.path.join(shared_dir(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -167,7 +167,7 @@ def test_greedy_matches_brute_force(spark):
         [(i, float(a), float(b), int(p)) for i, ((a, b), p) in enumerate(zip(x, pop))],
         "row_id long, col_1 double, col_2 double, pop long",
     )
-    picks = [p[0] for p in S.greedy_selection(df, 40, FEATS, pool=16)]
+    picks = [p[0] for p in S.greedy_selection(df, 40, FEATS, open_cells=2)]
     order = sorted(range(200), key=lambda i: (-pop[i], i))
     chosen, alive, total = [order[0]], set(range(200)) - {order[0]}, x[order[0]].copy()
     while len(chosen) < 40:

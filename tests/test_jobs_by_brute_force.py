@@ -122,3 +122,23 @@ def test_ingested_lines_and_quarantine(spark, folder, made):
     assert delays == {5}
     bad = spark.read.parquet(jobs.output_path(spark, "ingest_workload/quarantine")).collect()
     assert [(r.q_id, r.conds) for r in bad] == [(500, "col_9=1")]
+
+
+def test_threshold_sweep(spark, small_dir):
+    scores = jobs.importance_scores(spark, small_dir).toPandas().set_index("row_id")
+    rows = spark.read.parquet(f"{small_dir}/tuples.parquet").dropDuplicates(["row_id"]).toPandas().set_index("row_id")
+    scores["importance"] = scores["importance"].round(6)
+    found = {(r.method, r.T): r for r in jobs.threshold_sweep(spark, small_dir).collect()}
+    for t in (100, 500, 1000):
+        kept = {}
+        for method, score in (("popularity", "pop"), ("importance", "importance")):
+            order = scores.reset_index().sort_values([score, "row_id"], ascending=[False, True], na_position="last")
+            kept[method] = order["row_id"][:t]
+            vectors = rows.loc[kept[method]].dropna().to_numpy()
+            pairs = np.sqrt(((vectors[:, None] - vectors) ** 2).sum(axis=2))
+            diversity = pairs.sum() / (len(vectors) * (len(vectors) - 1))
+            row = found[method, t]
+            assert row.rows == len(kept[method]) and row.diversity == pytest.approx(diversity)
+            assert row.imp_mean == pytest.approx(scores.loc[kept[method], "pop"].mean())
+        both = len(set(kept["popularity"]) & set(kept["importance"]))
+        assert found["importance", t].jaccard == pytest.approx(both / (2 * len(kept["popularity"]) - both))

@@ -41,14 +41,23 @@ def greedy(rows, t):
     ],
     ids=["identical", "never asked for", "mixed"],
 )
-def test_greedy_ends_and_is_exact_with_more_ties_than_the_pool(spark, rows):
+def test_greedy_ends_and_is_exact_with_many_ties(spark, rows):
     frame = spark.createDataFrame([(i, p, *v) for i, p, v in rows], "row_id long, pop long, x double, y double")
     t = 12 if rows[0][1] else 100
-    picks = S.greedy_selection(frame, t, ["x", "y"], pool=4)
+    picks = S.greedy_selection(frame, t, ["x", "y"], open_cells=1)
     assert [p[0] for p in picks] == greedy(rows, t)
     assert [p[1] for p in picks] == list(range(1, len(picks) + 1))
 
 
+def test_greedy_takes_few_passes_past_a_far_row(spark, monkeypatch):
+    rows = [(i, i * 7919 % 23, (float(i * 31 % 97), float(i * 17 % 89))) for i in range(3000)] + [(5000, 24, (99999.0, 5.0))]
+    passes, fetch = [], S.CellIndex.fetch
+    monkeypatch.setattr(S.CellIndex, "fetch", lambda index, chosen: (passes.append(len(chosen)), fetch(index, chosen)))
+    frame = spark.createDataFrame([(i, p, *v) for i, p, v in rows], "row_id long, pop long, x double, y double")
+    assert [p[0] for p in S.greedy_selection(frame, 60, ["x", "y"])] == greedy(rows, 60)
+    assert len(passes) < 20
+
+
 def test_neighbouring_large_ids_are_told_apart(spark):
     big = 2**53
     rows = relation(spark, [(big + k, 1, 1) for k in range(4)])

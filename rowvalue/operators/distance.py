@@ -30,6 +30,8 @@ from rowvalue.sources.tables import FEATURES, ID
 
 # Rows per block of the exact pair kernels; a task holds two blocks.
 BLOCK_ROWS = 8192
+# Features that a grid of cells cuts.
+GRID_COLUMNS = 6
 
 
 def complete(df: DataFrame, cols: Sequence[str] = FEATURES) -> Column:
@@ -177,9 +179,12 @@ def mean_bounds(rows: DataFrame, id_col: str = ID, cols: Sequence[str] = FEATURE
 def grid_cell(population: DataFrame, cols: Sequence[str], bins: int, tail: float) -> Column:
     """The grid cell of a row: for each feature, how many of its approximate quantiles lie below the value.
 
-    The extreme ``tail`` of each side has cells of its own, so rare far-out values do not widen the rest.  There are
-    at most (bins + 2)^d cells.
+    The extreme ``tail`` of each side has cells of its own, so rare far-out values do not widen the rest.  Of many
+    features only the ``GRID_COLUMNS`` that vary most are cut, so there are at most (bins + 2)^GRID_COLUMNS cells.
     """
+    if len(cols) > GRID_COLUMNS:
+        spread = population.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first()
+        cols = sorted(cols, key=lambda c: -(spread[c] or 0.0))[:GRID_COLUMNS]
     probs = [tail] + [i / bins for i in range(1, bins)] + [1.0 - tail]
     parts = []
     for c, edges in zip(cols, population.approxQuantile(list(cols), probs, 0.0005)):

@@ -75,11 +75,13 @@ def valid_lines(log: DataFrame, columns: Sequence[str] = QUERYABLE) -> DataFrame
 
 
 def bad_lines(log: DataFrame, columns: Sequence[str] = QUERYABLE) -> DataFrame:
-    """Every line that cannot be evaluated, once per (q_id, conds, issued_at), with reason and token."""
+    """Every line that cannot be evaluated, once per (q_id, conds, issued_at), with reason and token.
+
+    A log without times of issue gives each line once per (q_id, conds).
+    """
     parsed = parse_lines(log, columns).where(~F.col("valid"))
-    return parsed.select("q_id", "conds", "issued_at", "reason", "token").dropDuplicates(
-        ["q_id", "conds", "issued_at"]
-    )
+    key = [c for c in ("q_id", "conds", "issued_at") if c in log.columns]
+    return parsed.select(*key, "reason", "token").dropDuplicates(key)
 
 
 def _key_of(clauses: Column) -> Column:
@@ -200,7 +202,8 @@ def row_fingerprints(
     """``(id, h1, h2)`` for every row and signature with clauses.
 
     A signature is a bit mask over the columns: each row is exploded once per mask, and the hashes whose bits are
-    set are XORed.  A row with a null in one of them gets no entry, since null equals nothing.
+    set are XORed.  A row with a null in one of them gets no entry, since null equals nothing.  The queries of one log
+    can name up to 63 columns.
     """
     by_lower = {c.lower(): c for c in columns}
     used = sorted({n for sig in signatures for n in sig.split(",") if n})
@@ -211,18 +214,20 @@ def row_fingerprints(
         exact = [value.cast("long")] if by_lower[n] == id_col else []
         return [F.lit(n), value.cast("double") + F.lit(0.0), *exact]
 
-    absent = sum((F.when(F.col(by_lower[n]).isNull(), 1 << i).otherwise(0) for i, n in enumerate(used)), F.lit(0))
+    bits = [F.lit(1 << i).cast("long") for i in range(len(used))]
+    none = F.lit(0).cast("long")
+    absent = sum((F.when(F.col(by_lower[n]).isNull(), bit).otherwise(none) for n, bit in zip(used, bits)), none)
     hashed = rows.select(
         F.col(id_col), absent.alias("_absent"),
         *[F.xxhash64(*parts(n)).alias(f"_a_{i}") for i, n in enumerate(used)],
         *[F.hash(*parts(n)).alias(f"_b_{i}") for i, n in enumerate(used)],
-        F.explode(F.array(*map(F.lit, masks)).cast("array<int>")).alias("_mask"),
+        F.explode(F.array(*map(F.lit, masks)).cast("array<long>")).alias("_mask"),
     ).where(F.col("_mask").bitwiseAND(F.col("_absent")) == 0)
 
     def combined(prefix: str, zero: Column) -> Column:
         out = zero
         for i in range(len(used)):
-            out = out.bitwiseXOR(F.when(F.col("_mask").bitwiseAND(F.lit(1 << i)) != 0, F.col(f"{prefix}{i}")).otherwise(zero))
+            out = out.bitwiseXOR(F.when(F.col("_mask").bitwiseAND(bits[i]) != 0, F.col(f"{prefix}{i}")).otherwise(zero))
         return out
 
     return hashed.select(

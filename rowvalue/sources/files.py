@@ -22,6 +22,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", "true").csv(path)
 
 
+def user_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A header CSV file or folder as another program wrote it: all cells as text, quotes inside quotes doubled."""
+    return spark.read.option("header", "true").option("escape", '"').csv(path)
+
+
+# A decimal number with an optional sign, point and exponent between blanks and tabs.
+NUMBER = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+
+
+def number_of(text: Column) -> Column:
+    """The finite number that a cell spells; null for any other text, such as 'NaN' or '7d'."""
+    value = F.when(text.rlike(NUMBER), F.regexp_replace(text, r"[ \t]", "")).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a Parquet table, replacing any earlier one."""
     df.write.mode("overwrite").parquet(path)

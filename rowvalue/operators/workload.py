@@ -197,9 +197,9 @@ def text_fingerprints(texts: DataFrame) -> DataFrame:
 
 
 def row_fingerprints(
-    rows: DataFrame, signatures: Sequence[str], id_col: str = ID, columns: Sequence[str] = QUERYABLE
+    rows: DataFrame, signatures: Sequence[str], id_col: str = ID, columns: Sequence[str] = QUERYABLE, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``(id, h1, h2)`` for every row and signature with clauses.
+    """``(id, *keep, h1, h2)`` for every row and signature with clauses.
 
     A signature is a bit mask over the columns: each row is exploded once per mask, and the hashes whose bits are
     set are XORed.  A row with a null in one of them gets no entry, since null equals nothing.  The queries of one log
@@ -218,7 +218,7 @@ def row_fingerprints(
     none = F.lit(0).cast("long")
     absent = sum((F.when(F.col(by_lower[n]).isNull(), bit).otherwise(none) for n, bit in zip(used, bits)), none)
     hashed = rows.select(
-        F.col(id_col), absent.alias("_absent"),
+        F.col(id_col), *keep, absent.alias("_absent"),
         *[F.xxhash64(*parts(n)).alias(f"_a_{i}") for i, n in enumerate(used)],
         *[F.hash(*parts(n)).alias(f"_b_{i}") for i, n in enumerate(used)],
         F.explode(F.array(*map(F.lit, masks)).cast("array<long>")).alias("_mask"),
@@ -231,7 +231,7 @@ def row_fingerprints(
         return out
 
     return hashed.select(
-        id_col, combined("_a_", F.lit(0).cast("long")).alias("h1"), combined("_b_", F.lit(0)).alias("h2")
+        id_col, *keep, combined("_a_", F.lit(0).cast("long")).alias("h1"), combined("_b_", F.lit(0)).alias("h2")
     )
 
 

@@ -47,7 +47,18 @@ RUN_LOG_SCHEMA = T.StructType(
     ]
 )
 
+TUPLE_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField(ID, T.LongType()),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("deleted", T.BooleanType()),
+    ]
+    + [T.StructField(c, T.DoubleType()) for c in FEATURES]
+)
+
 SCHEMAS = {
+    "tuple_changes": TUPLE_CHANGES_SCHEMA,
     "tuples": TUPLES_SCHEMA,
     "query_log": QUERY_LOG_SCHEMA,
     "picked_rows": PICKED_ROWS_SCHEMA,
@@ -93,6 +104,10 @@ def read_picked_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "picked_rows")
 
 
+def read_tuple_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "tuple_changes")
+
+
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "run_log")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rowvalue.functions import clauses as C
 from rowvalue.operators import workload as W
+from rowvalue.session import work_table
 from rowvalue.sources.tables import FEATURES, ID
 
 HOUR = 3600
@@ -175,3 +176,18 @@ def issued_between(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
 def window_popularity(rows: DataFrame, log: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Popularity counting only lines issued in [start, end)."""
     return W.popularity_scores(rows, W.valid_lines(issued_between(log, start, end)))
+
+
+def selection_reasons(kept: DataFrame, log: DataFrame, top: int = 3, id_col: str = W.ID) -> DataFrame:
+    """For each of the ``kept`` rows, the ``top`` matching texts that most ids ask: ``row_id, rank, canonical, queries``.
+
+    Rows meet distinct texts, never single queries.  Texts without clauses are left out, since they return every row.
+    """
+    texts = W.valid_lines(log).where("signature <> ''").groupBy("canonical").agg(
+        F.count_distinct("q_id").alias("queries"), F.any_value("clauses").alias("clauses"), F.any_value("signature").alias("signature")
+    )
+    texts = work_table(W.text_fingerprints(texts), "asked-texts")
+    signatures = [r["signature"] for r in texts.select("signature").distinct().collect()]
+    matched = W.row_fingerprints(kept, signatures, id_col).join(texts, ["h1", "h2"])
+    rank = F.row_number().over(Window.partitionBy(id_col).orderBy(F.desc("queries"), "canonical")).cast("int")
+    return matched.withColumn("rank", rank).where(F.col("rank") <= top).select(id_col, "rank", "canonical", "queries")

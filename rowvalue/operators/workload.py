@@ -244,6 +244,25 @@ def popularity_scores(
 ) -> DataFrame:
     """``(id, pop)`` for every row of ``rows`` (one per id), 0 for rows no query returns."""
     weights, fallback = text_weights(valid, max_alternatives)
+    return _summed(rows, weights, {1: fallback}, id_col, columns)
+
+
+def popularity_change(
+    rows: DataFrame, before: DataFrame, after: DataFrame, id_col: str = ID, columns: Sequence[str] = QUERYABLE
+) -> DataFrame:
+    """``(id, pop)``: how much popularity grows when the valid lines ``before`` become ``after``.
+
+    Only ids whose lines differ need to be given.  What both have in common cancels before any row is matched.
+    """
+    old, old_many = text_weights(before)
+    new, new_many = text_weights(after)
+    both = new.unionByName(old.withColumn("weight", -F.col("weight")))
+    changed = both.groupBy("signature", "clauses").agg(F.sum("weight").alias("weight")).where("weight <> 0")
+    return _summed(rows, changed, {1: new_many, -1: old_many}, id_col, columns)
+
+
+def _summed(rows: DataFrame, weights: DataFrame, many: dict[int, DataFrame], id_col: str, columns: Sequence[str]) -> DataFrame:
+    """``(id, pop)``: the weights of the texts that a row matches, and its signed number of ids that are counted apart."""
     # Kept in its short form, the table has a known size by the time the join is planned.
     weights = text_fingerprints(weights).persist(StorageLevel.MEMORY_AND_DISK)
     # Texts without clauses return every row: their weight is one number for all.
@@ -253,9 +272,10 @@ def popularity_scores(
     )
     pop = rows.select(id_col).join(matched.groupBy(id_col).agg(F.sum("weight").alias("_weight")), id_col, "left")
     total = F.coalesce(F.col("_weight"), F.lit(0)) + F.lit(everywhere)
-    if not fallback.isEmpty():
-        many = _matches(rows, fallback, id_col, columns).groupBy(id_col).agg(F.count_distinct("q_id").alias("_ids"))
-        pop, total = pop.join(many, id_col, "left"), total + F.coalesce(F.col("_ids"), F.lit(0))
+    for sign, fallback in many.items():
+        if not fallback.isEmpty():
+            ids = _matches(rows, fallback, id_col, columns).groupBy(id_col).agg(F.count_distinct("q_id").alias(f"_ids{sign}"))
+            pop, total = pop.join(ids, id_col, "left"), total + sign * F.coalesce(F.col(f"_ids{sign}"), F.lit(0))
     return pop.select(id_col, total.cast("long").alias("pop"))
 
 

@@ -84,6 +84,12 @@ def select_by_popularity(spark: SparkSession, data_dir: str, t: int = BUDGET) ->
     return _publish(spark, top, "select_by_popularity", SELECTION_SCHEMA)
 
 
+def selection_reasons(spark: SparkSession, data_dir: str, t: int = BUDGET) -> DataFrame:
+    """Why the popularity selection keeps each row: the three queries that ask for it most."""
+    kept = work_table(S.top_by_pop(_scored(spark, data_dir), t), "kept-rows")
+    return R.selection_reasons(kept, read_query_log(spark, data_dir))
+
+
 # ---------------------------------------------------------------- relation
 
 

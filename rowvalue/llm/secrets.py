@@ -13,7 +13,6 @@ Everything runs on built-in column functions and Spark's own forest.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -164,13 +163,25 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least: floa
 
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark`` wherever it stands as a whole word; all rows and columns stay."""
-    by_length = F.struct(F.length("value").alias("length"), "value")  # the longest first, as it may hold others
-    secrets = find_secrets(docs).where("is_secret").groupBy("doc_id").agg(F.sort_array(F.collect_set(by_length), asc=False).alias("found_values"))
+    """``docs`` with ``mark`` in place of every secret in ``text``; all rows, columns and other words stay.
+
+    Each secret is replaced where it was found.  The same word elsewhere, such as the name of an account that is also
+    its password, is a part of the text.  Of secrets that overlap one mark remains.
+    """
+    found = find_secrets(docs).where("is_secret").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "value"))).alias("found_values"))
     maybe = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    edge, literal = F.lit(r"(?:(?<!\w)|(?!\w))"), lambda v: F.concat(F.lit(r"\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    plain_mark = F.lit(re.sub(r"([\\$])", r"\\\1", mark))
-    cleaned = F.aggregate("found_values", F.col("text"), lambda t, v: F.regexp_replace(t, F.concat(edge, literal(v["value"]), edge), plain_mark))
-    changed = docs.where(maybe).join(secrets.withColumnRenamed("doc_id", "found_in"), F.col("doc_id") == F.col("found_in"), "left")
+
+    def replaced(done, secret):
+        first = secret["start"].cast("int") + 1
+        after = first + F.length(secret["value"])
+        kept = F.substring(F.col("text"), done["next"], F.greatest(first - done["next"], F.lit(0)))
+        marked = F.when(first < done["next"], done["out"]).otherwise(F.concat(done["out"], kept, F.lit(mark)))
+        # Rows can share an id but not a text.
+        here = (F.substring(F.col("text"), first, F.length(secret["value"])) == secret["value"]) & (after > done["next"])
+        return F.when(here, F.struct(marked.alias("out"), after.alias("next"))).otherwise(done)
+
+    start = F.struct(F.lit("").alias("out"), F.lit(1).alias("next"))
+    cleaned = F.aggregate("found_values", start, replaced, lambda done: F.concat(done["out"], F.substring(F.col("text"), done["next"], F.length("text"))))
+    changed = docs.where(maybe).join(found.withColumnRenamed("doc_id", "found_in"), F.col("doc_id") == F.col("found_in"), "left")
     changed = changed.withColumn("text", F.when(F.col("found_values").isNull(), F.col("text")).otherwise(cleaned))
     return docs.where(~maybe).unionByName(changed.select(docs.columns))

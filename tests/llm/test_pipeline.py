@@ -29,3 +29,13 @@ def test_repeated_rows_and_missing_ids(spark, odd_dir):
     assert left(corpus_pipeline.drop_near_duplicates) == sorted([rows[0], *rows[4:]], key=str)
     assert left(corpus_pipeline.redact_secrets) == sorted([*rows[:5], (None, "DB_PASSWORD=[secret]"), *rows[6:]], key=str)
     assert rows[4] not in left(corpus_pipeline.apply_quality_rules)
+
+
+def test_empty_tables_and_clashing_columns(spark, odd_dir):
+    docs = corpus_pipeline.queries.read(spark, odd_dir, "documents")
+    clashing = docs.limit(60).selectExpr("*", "doc_id as row_key", "'mine' as document", "7 as n_words", "0.5 as score")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.where("false"), odd_dir).count() == 0, name
+        found = stage(spark, clashing, odd_dir)
+        assert found.columns == clashing.columns, name
+        assert {(r.document, r.n_words, r.row_key == r.doc_id) for r in found.collect()} <= {("mine", 7, True), ("mine", 7, None)}, name

@@ -11,7 +11,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from rowvalue.session import local_session  # noqa: E402
+from rowvalue.session import local_session
 
 
 def data_root() -> str:

@@ -6,6 +6,8 @@ Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame.  All but t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,53 +15,51 @@ from rowvalue.llm import near_duplicates, quality_model, quality_rules, queries,
 from rowvalue.llm.storage import written
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` that no two rows share: the id, or a written number if ids are missing or repeated."""
-    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    if rows == ids:
-        return docs.withColumn("row_key", F.col("doc_id"))
-    return written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+def whole(docs: DataFrame) -> DataFrame:
+    """Each document as one value under ``document``, beside the columns that operators read."""
+    return docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
 
 
-def by_key(rows: DataFrame) -> DataFrame:
-    """Keyed rows under their key instead of their id."""
-    return rows.withColumn("doc_id", F.col("row_key")).drop("row_key")
+def kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``judge`` keeps.  They pass through it in place of their ids, so no join has to find them."""
+    judged = judge(whole(docs).withColumn("doc_id", F.col("document")).drop("document"))
+    return judged.where("kept").select("doc_id.*")
 
 
-def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents of keyed ``rows`` but for those whose key is a ``doc_id`` of ``rejected``."""
-    keys = rejected.select(F.col("doc_id").alias("rejected_key"))
-    return rows.join(keys, rows["row_key"] == keys["rejected_key"], "left_anti").drop("row_key")
+def keyed(docs: DataFrame) -> DataFrame:
+    """Whole documents with a ``doc_id`` that no two rows share: their own, or a written number if ids are missing or repeated."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return whole(docs)
+    return written(whole(docs).withColumn("doc_id", F.monotonically_increasing_id()), "keyed-documents")
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the classifier, corrected by their site, judges poor."""
-    rows = keyed(docs)
-    judged = quality_model.judge(by_key(rows), queries.quality_model_for(spark, data_dir))
-    return without(rows, judged.where(~F.col("kept")))
+    model = queries.quality_model_for(spark, data_dir)
+    return kept(docs, lambda rows: quality_model.judge(rows, model))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the weighted rules reject."""
-    rows = keyed(docs)
-    return without(rows, quality_rules.judge(by_key(rows)).where(~F.col("kept")))
+    return kept(docs, quality_rules.judge)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the smallest id; a missing id comes last."""
     rows = keyed(docs)
-    groups = written(near_duplicates.near_duplicates(by_key(rows)).select("doc_id", "component_id"), "near-copies")
-    ids = rows.select(F.col("row_key").alias("doc_id"), F.col("doc_id").alias("own_id"))
+    groups = written(near_duplicates.near_duplicates(rows).select("doc_id", "component_id"), "near-copies")
+    ids = rows.select("doc_id", F.col("document.doc_id").alias("own_id"))
     order = F.struct(F.col("own_id").isNull(), "own_id", "doc_id")
     first = groups.join(ids, "doc_id").groupBy("component_id").agg(F.min_by("doc_id", order).alias("doc_id"))
-    return without(rows, groups.join(first.select("doc_id"), "doc_id", "left_anti"))
+    others = groups.join(first.select("doc_id"), "doc_id", "left_anti")
+    return rows.join(others, "doc_id", "left_anti").select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets by a mark; no document goes."""
-    rows = keyed(docs)
-    cleaned = secrets.redact(rows.withColumnsRenamed({"doc_id": "own_id", "row_key": "doc_id"}))
-    return cleaned.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(docs.columns)
+    cleaned = secrets.redact(keyed(docs))
+    return cleaned.select([F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -120,8 +120,12 @@ def judge(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray], lea
 
     prior = F.lit(PRIOR_DOCUMENTS)
     site_share = (F.col("site_good") + prior * corpus) / (F.col("site_n") + prior)
-    shares = sections.join(sites, "site").select(
-        "site", "section", ((F.col("good") + prior * site_share) / (F.col("n") + prior)).alias("site_share")
+    # Written, so that Spark knows the table's size and sends it to the documents if it is small.
+    shares = written(
+        sections.join(sites, "site").select(
+            "site", "section", ((F.col("good") + prior * site_share) / (F.col("n") + prior)).alias("site_share")
+        ),
+        "site-shares",
     )
     def log_odds(share):
         return F.log(share / (1 - share))

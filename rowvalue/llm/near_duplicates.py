@@ -11,15 +11,16 @@ next band if a similar set can lie there.
 The order puts parts that consist of very common shingles last, so that a passage which
 thousands of documents quote makes them neighbours only if they consist of little else.
 
-Sets that share a signature are first compared with one leader of their group.  Members of
-a group that is not yet connected are then compared across its components, after a bound
-from small histograms has ruled out most pairs.  No link is lost, and a large group of near
-copies takes one comparison for each member.
+The smallest set with a signature leads all others that have it.  Each set first meets one
+leader and some of its followers.  Groups that this leaves unconnected are cut into tiles in
+which every two unconnected members meet, after a bound from small histograms has ruled out
+most of them.  Tasks compare the sets of a tile and return only links that join two
+components, so the links never outnumber the sets, and no component is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,9 +41,11 @@ COMMON_SHINGLES = 50_000
 COMMON_IN_BATCH = 8
 #: Bins of the histogram that bounds the difference of two sets, of one byte each.
 BINS = 256
-#: Most members of a mixed group that one task compares with as many others.
-BLOCK = 4096
-#: Groups of a common signature are led by one set for each of so many shares, and these leaders by one.
+#: Shingles of a group that one task compares with as many others.  A set counts for ``LEAST_LOAD`` at least.
+BLOCK, LEAST_LOAD = 1 << 20, 512
+LOAD = f"greatest(size, {LEAST_LOAD}) as load"
+TILE = ["leader", "i", "j"]
+#: Groups of a common signature are led by one set for each of so many shares, and these by the first of them.
 SHARES = 32
 
 #: Text bytes whose words are hashed at once; every byte takes about 30 in memory.
@@ -121,13 +124,6 @@ def set_id(elements: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(elements.tobytes())).astype(np.int64))
 
 
-@lru_cache(maxsize=256)
-def known_set(text: str | None) -> tuple[int, np.ndarray]:
-    """Id and shingles of a text that is compared many times in a row."""
-    elements = shingle_sets([text])[0]
-    return set_id(elements), elements
-
-
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return bool(shared) and 100 * shared >= LINKED * (len(a) + len(b) - shared)
@@ -265,25 +261,6 @@ def _needed(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return found.select("doc_id", "text")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of set ids whose documents are linked, by comparing whole texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text_b"):
-                keep = []
-                for a, b, text_a, text_b in zip(*(part.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b"))):
-                    (id_a, set_a), (id_b, set_b) = known_set(text_a), known_set(text_b)
-                    keep.append((id_a, id_b) == (a, b) and linked(set_a, set_b))  # an id may have several texts
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    chosen = sets.select("node", "chosen_id")
-    placed = written(pairs.join(chosen.toDF("a", "doc_a"), "a").join(chosen.toDF("b", "doc_b"), "b"), "possible-pairs")
-    needed = _needed(docs, placed.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")))
-    both = placed.join(needed.toDF("doc_a", "text_a"), "doc_a").join(needed.toDF("doc_b", "text_b"), "doc_b")
-    return written(both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "linked-sets")
-
-
 def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Leave out pairs that their sizes or histograms prove too different."""
     def side(name: str) -> DataFrame:
@@ -305,81 +282,142 @@ def alike(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray)
     return (np.abs(size_a - size_b) <= most) & ((np.maximum(a, b) - np.minimum(a, b)).sum(-1, dtype=np.int64) <= most)
 
 
-def _across(groups: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
-    """Possible pairs ``a, b`` between the components of each signature's group that is not connected yet.
+def connected(root: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, list[tuple[int, int]]]]:
+    """Components of rows, each with the pairs of rows that joined it; rows of equal ``root`` are joined from the start.
 
-    Similar sets share many signatures, so most groups have the same members as another one and need no look.
+    ``near(x, others)`` tells which other rows are close to ``x``.  Only rows that no component has reached are asked
+    about, so a group of copies takes one comparison for each, and there are never more pairs than rows.
     """
-    def root_of(node: str) -> DataFrame:
-        return roots.toDF(node, f"{node}_root")
-
-    rooted = groups.join(root_of("leader"), "leader", "left").join(root_of("member"), "member", "left")
-    apart = F.coalesce("leader_root", "leader") != F.coalesce("member_root", "member")
-    unconnected = written(rooted.where(apart).select("signature").distinct(), "unconnected-groups")
-    members = (
-        groups.join(unconnected, "signature", "left_semi")
-        .select("signature", F.explode(F.array("leader", "member")).alias("node")).distinct()
-    )
-    several = members.groupBy("signature").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members")
-    ).where("n > 2").groupBy("n", "members").agg(F.min("signature").alias("signature"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    tiles = (
-        members.join(several, "signature").join(roots, "node", "left").join(sets.select("node", "size", "bins"), "node")
-        .withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            "signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node",
-            F.coalesce("root", "node").alias("root"), "size", "bins",
-        )
-    )
+    left = np.arange(len(root))
+    while len(left):
+        first = root[left] == root[left[0]]
+        members, left, pairs = left[first].tolist(), left[~first], []
+        for x in members:  # grows while rows are reached
+            if not len(left):
+                break
+            hits = left[near(x, left)]
+            if len(hits):
+                reached, at = np.unique(root[hits], return_index=True)
+                pairs += [(x, y) for y in hits[at].tolist()]
+                joined = np.isin(root[left], reached)
+                members += left[joined].tolist()
+                left = left[~joined]
+        yield np.array(members), pairs
+
+
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each tile, from rows that are ordered by tile."""
+    held: list[pa.RecordBatch] = []  # rows of the tile that may go on in the next batch
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([*held, batch])
+            new = np.arange(rows.num_rows) == 0
+            for name in TILE:
+                key = rows.column(name).to_numpy()
+                new[1:] |= key[1:] != key[:-1]
+            starts = np.flatnonzero(new).tolist()
+            for start, end in zip(starts, starts[1:]):
+                yield rows.slice(start, end - start)
+            held = rows.slice(starts[-1]).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*TILE).sortWithinPartitions(*TILE)
+
+
+def links_within(tile: pa.Table) -> list[tuple[int, int]]:
+    """Links between the sets of a tile that connect all that belongs together, by comparing whole texts."""
+    nodes, roots, sets = [], [], []
+    for batch in tile.to_batches():
+        for part in slices(batch, "text", HASHED_BYTES):
+            for node, root, elements in zip(part.column("node").to_pylist(), part.column("root").to_pylist(), shingle_sets(part.column("text").to_pylist())):
+                if set_id(elements) == node:  # a document's id may have several texts
+                    nodes.append(node)
+                    roots.append(root)
+                    sets.append(elements)
+    if len(nodes) < 2:
+        return []
+    size = np.array([len(s) for s in sets])
+    bins = np.frombuffer(b"".join(map(histogram, sets)), np.uint8).reshape(-1, BINS)
+    known, places = np.unique(np.concatenate(sets), return_inverse=True)
+    places = np.split(places, np.cumsum(size)[:-1])
+    held = np.zeros(len(known), bool)
+
+    def near(x: int, others: np.ndarray) -> np.ndarray:
+        found = alike(bins[x], bins[others], size[x], size[others])
+        held[places[x]] = True
+        shared = np.array([np.count_nonzero(held[places[y]]) for y in others[found].tolist()], np.int64)
+        held[places[x]] = False
+        found[found] = 100 * shared >= LINKED * (size[x] + size[others[found]] - shared)
+        return found
+
+    return [(nodes[x], nodes[y]) for _, pairs in connected(np.array(roots), near) for x, y in pairs]
+
+
+def _linked(tiles: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the sets of each tile (``leader, i, j, node, root``), fewer than it has rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # rows of the tile that may go on in the next batch
-        for batch in batches:
-            if batch.num_rows:
-                rows = pa.Table.from_batches([*held, batch])
-                last = tile_starts(rows)[-1]
-                yield pairs_across(rows.slice(0, last))
-                held = rows.slice(last).to_batches()
-        if held:
-            yield pairs_across(pa.Table.from_batches(held))
+        for tile in whole_tiles(batches):
+            if found := links_within(tile):
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], names=["a", "b"])
 
-    keys = ("signature", "i", "j")
-    return tiles.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
+    placed = written(tiles.join(sets.select("node", F.col("chosen_id").alias("doc_id")), "node"), "tiles")
+    texts = placed.join(_needed(docs, placed.select("doc_id")), "doc_id").select(*TILE, "node", "root", "text")
+    return written(by_tile(texts).mapInArrow(run, "a long, b long"), "linked-sets")
 
 
-def tile_starts(rows: pa.Table) -> np.ndarray:
-    """Where each tile begins in rows that are ordered by tile."""
-    new = np.arange(rows.num_rows) == 0
-    for name in ("signature", "i", "j"):
-        key = rows.column(name).to_numpy()
-        new[1:] |= key[1:] != key[:-1]
-    return np.flatnonzero(new)
+def _around_leaders(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Tiles in which every set of ``pairs`` (leader ``a``, member ``b``) meets one leader and some of its other members."""
+    first = pairs.groupBy("b").agg(F.min("a").alias("leader")).withColumnRenamed("b", "node")
+    sized = first.join(sets.selectExpr("node", LOAD), "node")
+    blocks = sized.groupBy("leader").agg(F.ceil(F.sum("load") / BLOCK).cast("int").alias("blocks"))
+    members = sized.join(blocks, "leader").select("leader", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("i"), "node")
+    leaders = blocks.select("leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"), F.col("leader").alias("node"))
+    return members.union(leaders).select("leader", "i", F.lit(0).alias("j"), "node", F.col("node").alias("root"))
 
 
-def pairs_across(rows: pa.Table) -> pa.RecordBatch:
-    """Pairs ``a, b`` of possibly linked sets of one tile that lie in different components.
+def _across(groups: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Tiles in which every two members of a group (``leader, node``) meet that are not connected yet.
 
-    Each pass compares every row with the one so many places below, for all tiles at once.
+    What is connected to the leader need not meet among itself, so a few strangers in a large group of copies
+    meet each copy once.  Groups that are connected vanish.
     """
-    node, root, own, size, i, j = (rows.column(c).to_numpy() for c in ("node", "root", "own", "size", "i", "j"))
-    found = [np.empty((0, 2), np.int64)]
-    if len(node):
-        bins, starts = histograms(rows.column("bins")), tile_starts(rows)
-        ends = np.repeat(np.append(starts[1:], len(node)), np.diff(np.append(starts, len(node))))
-        upper = np.arange(len(node))
-        for below in range(1, len(node)):
-            upper = upper[upper + below < ends[upper]]
-            if not len(upper):
-                break
-            x, y = upper, upper + below
-            wanted = (root[x] != root[y]) & ((own[x] != own[y]) | (i[x] == j[x]))
-            x, y = x[wanted], y[wanted]
-            near = alike(bins[x], bins[y], size[x], size[y])
-            found.append(np.column_stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])])[near])
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
+    own, others, settled = F.col("own"), F.col("others"), F.col("settled")
+    rooted = (
+        groups.join(roots.toDF("leader", "leader_root"), "leader", "left").join(roots, "node", "left")
+        .join(sets.selectExpr("node", LOAD), "node").withColumn("root", F.coalesce("root", "node"))
+        .withColumn("is_settled", F.col("root") == F.coalesce("leader_root", "leader"))
+    )
+    blocks = rooted.groupBy("leader").agg(*[
+        F.ceil(F.sum(F.when(F.col("is_settled") == side, F.col("load")).otherwise(0)) / BLOCK).cast("int").alias(name)
+        for name, side in (("settled", True), ("others", False))
+    ]).where("others > 0")
+    place = F.xxhash64("node")
+    met = F.when(F.col("is_settled"), F.sequence(F.lit(0), others - 1)).otherwise(F.array_remove(F.sequence(F.lit(0), others + settled - 1), own))
+    return (
+        rooted.join(blocks, "leader")
+        .withColumn("own", F.when(F.col("is_settled"), others + F.pmod(place, settled)).otherwise(F.pmod(place, others)).cast("int"))
+        .withColumn("met", F.explode(met))
+        .select("leader", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), "node", "root")
+    )
+
+
+def _narrowed(tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Smaller groups ``leader, node`` from each tile: sets that chains of similar histograms join, if links may be missing."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in whole_tiles(batches):
+            node, root, size = (tile.column(c).to_numpy() for c in ("node", "root", "size"))
+            bins = histograms(tile.column("bins"))
+            for rows, _ in connected(np.arange(len(node)), lambda x, others: alike(bins[x], bins[others], size[x], size[others])):
+                if len(np.unique(root[rows])) > 1:
+                    yield pa.RecordBatch.from_pydict({"leader": np.full(len(rows), node[rows].min()), "node": node[rows]})
+
+    described = by_tile(tiles.join(sets.select("node", "size", "bins"), "node"))
+    return described.mapInArrow(run, "leader long, node long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -402,15 +440,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     led = written(_lead(_sign(docs, common)), "signature-groups")
     shares = led.where("share > 0")
-    leaders = shares.select("signature", F.lit(0).alias("share"), F.col("leader").alias("node")).distinct()
-    groups = led.where("leader <> member").unionByName(written(_lead(leaders), "signature-groups"))
-    pairs = groups.select(F.col("leader").alias("a"), F.col("member").alias("b")).distinct()
-    links = _verified(_possible(pairs, sets), sets, docs)
-    roots = connected_components(links)
+    first = shares.groupBy("signature").agg(F.min("leader").alias("first"))
+    pairs = written(
+        led.where("share = 0").select(F.col("leader").alias("a"), F.col("member").alias("b"))
+        .union(shares.join(first, "signature").select("first", "member")).where("a <> b").distinct(),
+        "signature-leaders",
+    )
+    links = _linked(_around_leaders(_possible(pairs, sets), sets), sets, docs)
+    roots = written(connected_components(links), "connected-sets")
 
-    rest = written(_across(groups, roots, sets).join(links, ["a", "b"], "left_anti"), "possible-pairs")
+    groups = pairs.toDF("leader", "node").union(pairs.select("a", F.col("a").alias("b")).distinct())
+    rest = written(_narrowed(_across(groups, roots, sets), sets), "unconnected-groups")
     if not rest.isEmpty():
-        roots = connected_components(links.union(_verified(rest, sets, docs)))
+        roots = connected_components(links.union(_linked(_across(rest, roots, sets), sets, docs)))
 
     placed = own.select("doc_id", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))

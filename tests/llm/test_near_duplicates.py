@@ -84,3 +84,36 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(7, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(100, 141)} | {i: 7 for i in [7, *range(200, 260)]}
+
+
+def test_a_large_group_in_many_tiles_makes_fewer_links_than_sets(spark, monkeypatch):
+    """Made-up copies with edits of their own, so that most are linked with each other but not all with their leader."""
+    monkeypatch.setattr(nd, "BLOCK", 16 * nd.LEAST_LOAD)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(80)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for _ in range(rng.choice([0, 1, 1, 2, 3])):
+            words[rng.randrange(80)] = f"x{rng.random()}"
+        rows.append((i, " ".join(words)))
+    counts = []
+    linked = nd._linked
+
+    def counted(*args):
+        links = linked(*args)
+        counts.append((args[0].count(), links.count()))
+        return links
+
+    monkeypatch.setattr(nd, "_linked", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute_force(rows)
+    assert len(counts) == 2 and all(links < members for members, links in counts)
+
+
+def test_repeated_ids_and_a_very_long_text(spark):
+    """Made-up rows: an id with two different texts, a repeated row, and 300,000 words beside a copy with one more."""
+    long = " ".join(f"n{i % 7919}x{i % 31}" for i in range(300_000))
+    rows = [(1, "a b c d e f"), (1, "g h i j k l"), (2, "g h i j k l"), (2, "g h i j k l"), (3, long), (4, long + " end"), (5, "z")]
+    got = sorted((r.doc_id, r.component_id) for r in nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(1, 1), (1, 1), (2, 1), (2, 1), (3, 3), (4, 3), (5, 5)]

@@ -29,7 +29,9 @@ OVERLAP, MOST_SEQUENCES = 3.0, 300
 #: Pages that the wider level weighs as much as, for hosts, domains, markup and suffixes.
 SMOOTHING = 10.0
 
-MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;", re.S | re.I)
+#: Markup around the text.  A script or comment without an end reaches to the page's end, as in browsers, so that
+#: every page is passed once, whatever it leaves open.
+MARKUP = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>|&\w+;", re.S | re.I)
 
 
 def sequences(text: str) -> np.ndarray:
@@ -71,7 +73,8 @@ def fit_texts(texts: DataFrame, most: int = SAMPLE_ROWS) -> TextModel:
         if counts:
             yield pa.RecordBatch.from_pydict({"lang": list(counts), "counts": [c.astype("<i8").tobytes() for c in counts.values()]})
 
-    sample = known.join(F.broadcast(chosen), ["doc_id", "lang"]).coalesce(16)
+    # Written first, so that only the reading of the sample, not the search for it, is left to a few tasks.
+    sample = written(known.join(F.broadcast(chosen), ["doc_id", "lang"]), "language-texts").coalesce(16)
     totals = {name: np.full(BINS, 0.5) for name in sorted(names)}
     for row in sample.select("lang", "text").mapInArrow(run, "lang string, counts binary").toLocalIterator():
         totals[row.lang] += np.frombuffer(row.counts, "<i8")
@@ -92,7 +95,7 @@ def _texts_judged(pages: DataFrame, model: TextModel) -> DataFrame:
 
     kept = ["page_id", "host", "domain", "suffix", "declared"]
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:\w+:)?(?://)?([^/:?#]*)", 1))
-    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
+    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html\b[^<>]*\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
     ready = pages.select("page_id", host.alias("host"), declared.alias("declared"), "html").select(
         "page_id", "host", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1).alias("domain"),
         F.regexp_extract("host", r"\.([^.]+)$", 1).alias("suffix"), "declared", "html",

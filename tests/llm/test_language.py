@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from rowvalue.llm import language
@@ -19,3 +21,13 @@ def test_rare_languages_are_learned(spark):
     pages = [(i, f"https://{n}.example/", f"<html lang={n}><p>{' '.join(words[n])}</p></html>") for i, n in enumerate(names)]
     found = language.identify(spark.createDataFrame(pages, "page_id long, url string, html string"), model).collect()
     assert {r.page_id: r.language for r in found} == dict(enumerate(names))
+
+
+def test_markup_left_open_takes_one_pass():
+    # Made-up pages that open a million tags, comments or scripts and close none.
+    for start in ("<", "<!--", "<script ", "<html ", "&a"):
+        began = time.process_time()
+        language.MARKUP.sub(" ", start * 1_000_000)
+        assert time.process_time() - began < 20, start
+    page = "<p class=x>one<!-- two --> three<script>four</script > five &amp; 1 < 2 <b>six</b>"
+    assert language.MARKUP.sub(" ", page).split() == ["one", "three", "five", "1", "<", "2", "six"]

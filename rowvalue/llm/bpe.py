@@ -29,8 +29,8 @@ from tokenizers import Tokenizer, models
 
 from rowvalue.llm.storage import read_definition, slices
 
-#: Most chunks a worker process remembers; further ones are encoded each time they occur.
-MEMO_CHUNKS = 700_000
+#: Most chunks a worker process remembers, and the characters of the longest; others are encoded each time they occur.
+MEMO_CHUNKS, MEMO_LENGTH = 700_000, 48
 #: Longest word, in symbols, that is remembered by itself.
 SHORT_WORD = 2
 #: Below this character, lower-casing works letter by letter and every text is in composed form.
@@ -54,7 +54,7 @@ class Memo(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         packed = self.encode(chunk)
-        if len(self) < MEMO_CHUNKS:
+        if len(self) < MEMO_CHUNKS and len(chunk) <= MEMO_LENGTH:
             self[chunk] = packed
         return packed
 

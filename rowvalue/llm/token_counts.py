@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from rowvalue.llm.storage import new_folder, read_definition, slices, written
 
-#: Most chunks whose count a worker process remembers.
-MEMO_CHUNKS = 1_000_000
+#: Most chunks whose count a worker process remembers, and the characters of the longest.
+MEMO_CHUNKS, MEMO_LENGTH = 1_000_000, 48
 COUNTS = "digest binary, n_tokens long"
 
 
@@ -49,7 +49,7 @@ class TokenCounter(dict):
 
     def __missing__(self, chunk: str) -> int:
         count = self.encoded(" " + chunk)
-        if len(self) < MEMO_CHUNKS:
+        if len(self) < MEMO_CHUNKS and len(chunk) <= MEMO_LENGTH:
             self[chunk] = count
         return count
 

@@ -114,3 +114,14 @@ def test_counts_equal_the_library_and_come_from_the_cache(docs, tmp_path, monkey
     second = token_counts.count_tokens(more, BYTES, str(tmp_path)).collect()
     assert encoded == [1]
     assert {r.doc_id: r.n_tokens for r in second if r.doc_id < 90} == expected
+
+
+def test_only_short_chunks_are_remembered(monkeypatch):
+    # Made-up texts without blanks; remembering them whole would take the memory of all texts.
+    counter = token_counts.TokenCounter(token_counts.read_definition(BYTES))
+    encoder = bpe.ForcedBoundaryEncoder(bpe.read_definition(WORDS))
+    for i in range(20):
+        text = f"a {'日本語' * 500}{i} b"
+        assert counter.count(text) == counter.encoded(text)
+        assert encoder.decode(encoder.encode(text))
+    assert max(map(len, [*counter, *encoder.memo])) <= 48

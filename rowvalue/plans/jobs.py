@@ -599,20 +599,9 @@ def approx_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity(spark, data_dir).withColumnRenamed("pop", "pop_est")
 
 
-HOT_SHARE = 0.01
-
-
 def approx_hot_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical texts asked by at least 1% of the query ids, counted in one pass over the log.
-
-    Counts are exact: (text, id) pairs are de-duplicated on a key that spreads a
-    hot text over all tasks, then counted with map-side combining.
-    """
-    valid = W.valid_lines(_log(spark, data_dir))
-    pairs = valid.select("canonical", "q_id").distinct().persist()
-    n = pairs.select("q_id").distinct().count()
-    counts = pairs.groupBy("canonical").agg(F.count("*").alias("queries_est"))
-    return counts.where(F.col("queries_est") >= F.lit(HOT_SHARE * n))
+    """Canonical texts asked by at least 1% of the query ids, counted on a bounded sample of the ids."""
+    return A.frequent_queries(_log(spark, data_dir))
 
 
 def approx_pop_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from rowvalue.operators import approx
 from rowvalue.operators.incremental import PopularityState
 from rowvalue.plans import jobs
 from rowvalue.sources.tables import FEATURES, read_query_log, read_tuples
@@ -71,6 +73,19 @@ def test_hot_queries(spark, folder, made):
     assert found == {text: len(q) for text, q in ids.items() if len(q) >= 0.01 * QUERIES}
 
 
+def test_frequent_queries_of_a_sample(spark):
+    """Made-up ids, each logged twice: 20% and 3% ask two texts, 0.5% another, and the rest one of many."""
+    total, sampled = 200_000, 50_000
+    text = "CASE WHEN id % 1000 < 200 THEN 'col_3=7' WHEN id % 1000 < 230 THEN 'col_2=4' WHEN id % 1000 < 235 THEN 'col_1=1' ELSE concat('col_5=', id % 1000) END"
+    log = spark.range(total).selectExpr("id AS q_id", f"{text} AS conds").withColumn("line", F.explode(F.array(F.lit(1), F.lit(2))))
+    found = {r.canonical: r.queries_est for r in approx.frequent_queries(log, sample_ids=sampled).collect()}
+    assert set(found) == {"col_3=7", "col_2=4"}
+    for canonical, share in (("col_3=7", 0.2), ("col_2=4", 0.03)):
+        error = approx.DEVIATIONS * total * ((share * (1 - share) / sampled) ** 0.5 + (0.01 / sampled) ** 0.5)
+        assert 0 < abs(found[canonical] - share * total) <= error
+    assert {r.canonical: r.queries_est for r in approx.frequent_queries(log).collect()} == {"col_3=7": 40_000, "col_2=4": 6_000}
+
+
 def test_stored_popularity_takes_each_line_once(spark, folder, pop, tmp_path):
     assert {r.row_id: r.pop for r in jobs.popularity_upsert(spark, folder).collect()} == pop
     rows, log = read_tuples(spark, folder), read_query_log(spark, folder)

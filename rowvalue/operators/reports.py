@@ -191,3 +191,32 @@ def selection_reasons(kept: DataFrame, log: DataFrame, top: int = 3, id_col: str
     matched = W.row_fingerprints(kept, signatures, id_col).join(texts, ["h1", "h2"])
     rank = F.row_number().over(Window.partitionBy(id_col).orderBy(F.desc("queries"), "canonical")).cast("int")
     return matched.withColumn("rank", rank).where(F.col("rank") <= top).select(id_col, "rank", "canonical", "queries")
+
+
+def popularity_by_client(relation: DataFrame, log: DataFrame, id_col: str = ID) -> DataFrame:
+    """``(id, client, pop)``: distinct query ids from each client that return the row; pairs without any are left out.
+
+    A query id of one client counts as a query of its own, so alternatives that one client sent are ORed and those
+    of two clients count for both.  Rows meet each text once, with what it adds for each client that asks it.
+    """
+    rows = W.distinct_rows(relation, id_col)
+    client = client_of(F.col("source"))
+    # A missing client has a mark of its own, since null keys never join.
+    asked = F.struct(F.coalesce(client, F.lit("")).alias("client"), client.isNull().alias("unnamed"), "q_id")
+    terms, many = W.query_terms(W.valid_lines(log.withColumn("q_id", asked)))
+    who = ["client", "unnamed"]
+    weights = (
+        terms.groupBy("clauses", "q_id.client", "q_id.unnamed").agg(F.sum("sign").alias("pop")).where("pop <> 0")
+        .withColumn("signature", C.signature(F.col("clauses")))
+    )
+    weights = work_table(W.text_fingerprints(weights), "client-texts")
+    signatures = [r["signature"] for r in weights.select("signature").distinct().collect()]
+    matched = W.row_fingerprints(rows, signatures, id_col).join(weights.where("signature <> ''"), ["h1", "h2"]).select(id_col, *who, "pop")
+    # Texts without clauses return every row, so each of these pairs is a row of the result.
+    everywhere = rows.select(id_col).crossJoin(weights.where("signature = ''").select(*who, "pop"))
+    found = matched.union(everywhere)
+    if not many.isEmpty():
+        each = W.text_matches(rows, many, id_col, W.QUERYABLE).distinct()
+        found = found.union(each.select(id_col, "q_id.client", "q_id.unnamed", F.lit(1).cast("long")))
+    total = found.groupBy(id_col, *who).agg(F.sum("pop").alias("pop"))
+    return total.select(id_col, F.when(~F.col("unnamed"), F.col("client")).alias("client"), "pop")

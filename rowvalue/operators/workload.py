@@ -274,12 +274,12 @@ def _summed(rows: DataFrame, weights: DataFrame, many: dict[int, DataFrame], id_
     total = F.coalesce(F.col("_weight"), F.lit(0)) + F.lit(everywhere)
     for sign, fallback in many.items():
         if not fallback.isEmpty():
-            ids = _matches(rows, fallback, id_col, columns).groupBy(id_col).agg(F.count_distinct("q_id").alias(f"_ids{sign}"))
+            ids = text_matches(rows, fallback, id_col, columns).groupBy(id_col).agg(F.count_distinct("q_id").alias(f"_ids{sign}"))
             pop, total = pop.join(ids, id_col, "left"), total + sign * F.coalesce(F.col(f"_ids{sign}"), F.lit(0))
     return pop.select(id_col, total.cast("long").alias("pop"))
 
 
-def _matches(rows: DataFrame, texts: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
+def text_matches(rows: DataFrame, texts: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
     """``(id, q_id)`` for every text (``signature, clauses, q_id``) with clauses that a row matches, repeats included."""
     keyed = text_fingerprints(texts).where("signature <> ''").drop("signature")
     return row_fingerprints(rows, _signatures(texts), id_col, columns).join(keyed, ["h1", "h2"]).select(id_col, "q_id")
@@ -303,7 +303,7 @@ def hits_of(rows: DataFrame, valid: DataFrame, id_col: str = ID, columns: Sequen
     texts = query_texts(valid).select("signature", "clauses", "q_id").persist(StorageLevel.MEMORY_AND_DISK)
     # Texts without clauses return every row by definition.
     everywhere = texts.where("signature = ''").select("q_id").distinct()
-    matched = _matches(rows, texts, id_col, columns).distinct()
+    matched = text_matches(rows, texts, id_col, columns).distinct()
     if everywhere.isEmpty():
         return matched
     return matched.join(everywhere, "q_id", "left_anti").select(id_col, "q_id").unionByName(
@@ -363,7 +363,7 @@ def query_match_counts(
     counted = text_match_counts(rows, terms, id_col, columns)
     by_terms = counted.groupBy("q_id").agg(F.sum(F.col("sign") * F.col("matched")).cast("long").alias("matched"))
     if not fallback.isEmpty():
-        found = _matches(rows, fallback, id_col, columns).distinct().groupBy("q_id").agg(F.count("*").alias("matched"))
+        found = text_matches(rows, fallback, id_col, columns).distinct().groupBy("q_id").agg(F.count("*").alias("matched"))
         many = fallback.select("q_id").distinct().join(found, "q_id", "left")
         by_terms = by_terms.unionByName(many.select("q_id", F.coalesce("matched", F.lit(0)).cast("long").alias("matched")))
     return by_terms

@@ -59,6 +59,11 @@ def popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.popularity(read_tuples(spark, data_dir), read_query_log(spark, data_dir))
 
 
+def popularity_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity of every row split by the client that sent the queries: whose workload a selection serves."""
+    return R.popularity_by_client(read_tuples(spark, data_dir), read_query_log(spark, data_dir))
+
+
 def workload_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table: distinct (row_id, q_id) where a valid line of q_id returns the row."""
     return W.hits(read_tuples(spark, data_dir), read_query_log(spark, data_dir))

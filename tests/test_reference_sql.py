@@ -22,7 +22,7 @@ def test_small(spark, small_dir, name):
 # On the odd tables the all-pairs and hit-table statements take minutes in DuckDB;
 # those queries are compared on the small tables only.
 HEAVY = (
-    "dissimilarity_euclidean", "select_by_importance", "importance_scores", "popularity_trend",
+    "dissimilarity_euclidean", "select_by_importance", "importance_scores", "popularity_trend", "popularity_by_client",
     "recent_popularity_window", "query_selectivity", "workload_hits", "workload_coverage",
     "stale_selection_scores", "unmatched_queries",
 )

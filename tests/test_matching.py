@@ -22,6 +22,9 @@ def test_rows_are_scored_by_blocks_and_never_copied_for_each_set_of_columns(spar
         values = dict(zip(W.QUERYABLE, row))
         expected[row[0]] = sum(all(values[n] == v for n, v in clauses.items()) for _, clauses in asked)
     relation = spark.createDataFrame(rows, "row_id long, " + ", ".join(f"{c} double" for c in FEATURES))
-    found = W.popularity(relation, spark.createDataFrame(lines, "q_id long, conds string")).collect()
+    log = spark.createDataFrame(lines, "q_id long, conds string")
+    found = W.popularity(relation, log).collect()
     assert {r.row_id: r.pop for r in found} == expected
     assert len(found) == len(rows) and max(expected.values()) > 3
+    counts = {r.q_id: r.matched for r in W.query_match_counts(relation, W.valid_lines(log)).collect()}
+    assert counts == {q: sum(all(dict(zip(W.QUERYABLE, row))[n] == v for n, v in clauses.items()) for row in rows) for q, clauses in asked}

@@ -117,3 +117,23 @@ def test_repeated_ids_and_a_very_long_text(spark):
     rows = [(1, "a b c d e f"), (1, "g h i j k l"), (2, "g h i j k l"), (2, "g h i j k l"), (3, long), (4, long + " end"), (5, "z")]
     got = sorted((r.doc_id, r.component_id) for r in nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got == [(1, 1), (1, 1), (2, 1), (2, 1), (3, 3), (4, 3), (5, 5)]
+
+
+def test_histograms_tell_large_sets_apart(spark):
+    """Only near copies are compared in full, also where their sizes give them histograms of different widths."""
+    rng = np.random.default_rng(3)
+
+    def drawn(size):
+        return np.unique(rng.integers(0, 2**64 - 1, size, np.uint64))
+
+    sets, near, far = [], [], []
+    for size in (1000, 4000, 20_000, 60_000):
+        a = drawn(size)
+        first = len(sets)
+        sets += [a, np.union1d(a[size // 8 :], drawn(size // 6)), np.union1d(a[: size // 2], drawn(size // 2)), drawn(size)]
+        assert nd.linked(a, sets[first + 1])
+        near.append((first, first + 1))
+        far += [(first, first + 2), (first, first + 3)]
+    rows = [(i, len(s), bytearray(nd.histogram(s))) for i, s in enumerate(sets)]
+    pairs = spark.createDataFrame(near + far, "a long, b long")
+    assert sorted(map(tuple, nd._possible(pairs, spark.createDataFrame(rows, "node long, size long, bins binary")).collect())) == near

@@ -52,8 +52,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     ids = rows.select("doc_id", F.col("document.doc_id").alias("own_id"))
     order = F.struct(F.col("own_id").isNull(), "own_id", "doc_id")
     first = groups.join(ids, "doc_id").groupBy("component_id").agg(F.min_by("doc_id", order).alias("doc_id"))
-    others = groups.join(first.select("doc_id"), "doc_id", "left_anti")
-    return rows.join(others, "doc_id", "left_anti").select("document.*")
+    others = written(groups.join(first.select("doc_id"), "doc_id", "left_anti").select("doc_id"), "further-copies")
+    sifted = near_duplicates.possibly_among(rows.select("doc_id", "document"), others)  # so that other texts need not move
+    unique = sifted.where("maybe").join(others, "doc_id", "left_anti")
+    return sifted.where("not maybe").unionByName(unique).select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

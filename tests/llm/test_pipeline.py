@@ -39,3 +39,25 @@ def test_empty_tables_and_clashing_columns(spark, odd_dir):
         found = stage(spark, clashing, odd_dir)
         assert found.columns == clashing.columns, name
         assert {(r.document, r.n_words, r.row_key == r.doc_id) for r in found.collect()} <= {("mine", 7, True), ("mine", 7, None)}, name
+
+
+def shuffled_bytes(node) -> int:
+    """Bytes that the shuffles of a plan have moved."""
+    own = node.metrics().get("dataSize").get().value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(node.children().apply(k)) for k in range(node.children().size()))
+
+
+def test_unique_documents_stay_in_place(spark):
+    # Made-up documents: two copies among many long texts without a common phrase.
+    texts = [" ".join(f"word{i * 1000 + k}" for k in range(300)) for i in range(200)]
+    docs = spark.createDataFrame([(i, t, "en", "site.example/a", len(t)) for i, t in enumerate([*texts, *texts[:2]])], "doc_id long, text string, lang string, source string, n_chars long")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the copies were many
+        left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        assert sorted(r.doc_id for r in left.collect()) == list(range(200))
+        assert shuffled_bytes(left._jdf.queryExecution().executedPlan()) < sum(map(len, texts)) / 10
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
